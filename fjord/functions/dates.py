@@ -12,37 +12,19 @@ from pyspark.sql import functions as F
 
 from fjord.functions.numbers import strip_ws
 
-# Full English month names, January to December.
-MONTH_NAMES = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
-
-_NUMERIC = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
-_NAMED = r"^([A-Za-z]+) +([0-9]{1,2}),([0-9]{4})$"
-
-
-def _make_date(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+_NAMED = r"^[A-Za-z]+ +[0-9]{1,2},[0-9]{4}$"
 
 
 def parse_review_date(text: Column) -> Column:
-    """Parse one raw date field into a DATE, or NULL when it is not a real date."""
+    """Parse one raw date field into a DATE, or NULL when it is not a real date.
+
+    A cheap shape test picks the form; Spark's date parser (case-insensitive month
+    names, strict calendar) then does the rest."""
     squeezed = F.regexp_replace(strip_ws(text), r"\s*([-/,])\s*", "$1")
-    numeric = _make_date(
-        F.regexp_extract(squeezed, _NUMERIC, 1),
-        F.regexp_extract(squeezed, _NUMERIC, 3),
-        F.regexp_extract(squeezed, _NUMERIC, 4),
-    )
-    months = F.array(*[F.lit(m) for m in MONTH_NAMES])
-    month_no = F.array_position(months, F.lower(F.regexp_extract(squeezed, _NAMED, 1)))
-    named = _make_date(
-        F.regexp_extract(squeezed, _NAMED, 3),
-        month_no,
-        F.regexp_extract(squeezed, _NAMED, 2),
-    )
     return (
-        F.when(squeezed.rlike(_NUMERIC), numeric)
-        .when(squeezed.rlike(_NAMED) & (month_no > 0), named)
+        F.when(squeezed.rlike(_ISO), F.try_to_date(squeezed, "y-M-d"))
+        .when(squeezed.rlike(_SLASH), F.try_to_date(squeezed, "y/M/d"))
+        .when(squeezed.rlike(_NAMED), F.try_to_date(F.regexp_replace(squeezed, " +", " "), "MMMM d,y"))
     )

@@ -28,13 +28,22 @@ def is_decimal(text: Column) -> Column:
     return parse_decimal(text).isNotNull()
 
 
+# The same numeral with white space allowed around it.
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def parse_decimal(text: Column) -> Column:
-    """The trimmed text as a double when it is a finite decimal numeral, else NULL."""
-    stripped = strip_ws(text)
-    value = stripped.try_cast("double")
-    return F.when(
-        stripped.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value
-    )
+    """The trimmed text as a double when it is a finite decimal numeral, else NULL.
+
+    One regular-expression test guards the cast (which ignores the padding itself)."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(PADDED_DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
+
+
+def parse_unpadded_decimal(text: Column) -> Column:
+    """As :func:`parse_decimal`, but the text may not carry white space."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def is_integer(text: Column) -> Column:

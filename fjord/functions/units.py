@@ -5,27 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fjord.functions.numbers import parse_decimal, strip_ws
+from fjord.functions.numbers import parse_unpadded_decimal, strip_ws
 
 # Unit suffixes: the two Celsius spellings, then the two Fahrenheit spellings.
 CELSIUS_SUFFIXES = ["℃", "°C"]
 FAHRENHEIT_SUFFIXES = ["℉", "°F"]
 
-_PATTERN = r"^(.*?)(℃|°C|℉|°F)$"
 
 
 def parse_celsius(text: Column) -> Column:
     """A number followed by ℃/°C is kept; one followed by ℉/°F becomes
-    (f - 32) / 1.8 rounded to one decimal; anything else is NULL."""
+    (f - 32) / 1.8 rounded to one decimal; anything else is NULL. White space around
+    the whole text is ignored; the number itself must touch its unit."""
     trimmed = strip_ws(text)
-    number = parse_decimal(F.regexp_extract(trimmed, _PATTERN, 1))
-    # the number itself must not carry its own padding before the unit
-    number = F.when(
-        F.regexp_extract(trimmed, _PATTERN, 1) == strip_ws(F.regexp_extract(trimmed, _PATTERN, 1)),
-        number,
-    )
-    unit = F.regexp_extract(trimmed, _PATTERN, 2)
+    suffix_len = F.lit(0)
+    celsius = F.lit(False)
+    fahrenheit = F.lit(False)
+    for suffix in CELSIUS_SUFFIXES:
+        celsius = celsius | trimmed.endswith(suffix)
+    for suffix in FAHRENHEIT_SUFFIXES:
+        fahrenheit = fahrenheit | trimmed.endswith(suffix)
+    for suffix in CELSIUS_SUFFIXES + FAHRENHEIT_SUFFIXES:
+        suffix_len = F.when(trimmed.endswith(suffix), F.lit(len(suffix))).otherwise(suffix_len)
+    number = parse_unpadded_decimal(F.left(trimmed, F.length(trimmed) - suffix_len))
     return (
-        F.when(unit.isin(*CELSIUS_SUFFIXES), number)
-        .when(unit.isin(*FAHRENHEIT_SUFFIXES), F.round((number - F.lit(32.0)) / F.lit(1.8), 1))
+        F.when(celsius, number)
+        .when(fahrenheit, F.round((number - F.lit(32.0)) / F.lit(1.8), 1))
     )

@@ -151,15 +151,18 @@ def fit(spark: SparkSession, points: DataFrame, centers, rounds: int = ROUNDS,
     (round, k, cost-of-the-model-before-the-round). Returns the final model."""
     width = width or len(centers[0])
     counts = None
-    if model_dir is not None and start_round == 0:
-        models.save_step(model_frame(spark, centers, None), model_dir, "round", 0)
-    for r in range(start_round + 1, rounds + 1):
-        before = len(centers)
-        centers, counts, cost = update(round_stats(points, centers, width))
-        if history is not None:
-            history.append((r - 1, before, cost))
-        if model_dir is not None:
-            models.save_step(model_frame(spark, centers, counts), model_dir, "round", r)
+    writer = models.StepWriter(model_dir, "round")
+    try:
+        if start_round == 0:
+            writer.save(model_frame(spark, centers, None), 0)
+        for r in range(start_round + 1, rounds + 1):
+            before = len(centers)
+            centers, counts, cost = update(round_stats(points, centers, width))
+            if history is not None:
+                history.append((r - 1, before, cost))
+            writer.save(model_frame(spark, centers, counts), r)
+    finally:
+        writer.close()
     if counts is None and model_dir is not None:
         return models.load_step(spark, model_dir, "round", rounds)
     return model_frame(spark, centers, counts)

@@ -107,12 +107,15 @@ def fit(spark: SparkSession, arranged: DataFrame, theta: Sequence[float], epochs
         rate: float = RATE, model_dir: str | None = None, start_epoch: int = 0) -> list[float]:
     """Run epochs ``start_epoch + 1 .. epochs``; save the weights after each one."""
     theta = list(theta)
-    if model_dir is not None and start_epoch == 0:
-        models.save_step(weights_frame(spark, theta), model_dir, "epoch", 0)
-    for e in range(start_epoch + 1, epochs + 1):
-        theta = epoch(arranged, theta, rate)
-        if model_dir is not None:
-            models.save_step(weights_frame(spark, theta), model_dir, "epoch", e)
+    writer = models.StepWriter(model_dir, "epoch")
+    try:
+        if start_epoch == 0:
+            writer.save(weights_frame(spark, theta), 0)
+        for e in range(start_epoch + 1, epochs + 1):
+            theta = epoch(arranged, theta, rate)
+            writer.save(weights_frame(spark, theta), e)
+    finally:
+        writer.close()
     return theta
 
 

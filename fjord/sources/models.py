@@ -45,3 +45,31 @@ def last_step(spark: SparkSession, model_dir: str, step_name: str) -> int | None
 
 def load_step(spark: SparkSession, model_dir: str, step_name: str, step: int) -> DataFrame:
     return spark.read.parquet(step_path(model_dir, step_name, step))
+
+
+class StepWriter:
+    """Saves model steps on a background thread, so writing step r overlaps the
+    computation of step r + 1. ``close()`` waits for every save and re-raises the
+    first failure; a step is only complete once its folder has a commit marker."""
+
+    def __init__(self, model_dir: str | None, step_name: str):
+        from concurrent.futures import ThreadPoolExecutor
+
+        self.model_dir = model_dir
+        self.step_name = step_name
+        self._pool = ThreadPoolExecutor(max_workers=1) if model_dir is not None else None
+        self._pending = []
+
+    def save(self, df: DataFrame, step: int) -> None:
+        if self._pool is None:
+            return
+        self._pending.append(self._pool.submit(save_step, df, self.model_dir, self.step_name, step))
+
+    def close(self) -> None:
+        if self._pool is None:
+            return
+        try:
+            for future in self._pending:
+                future.result()
+        finally:
+            self._pool.shutdown(wait=True)

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 # A decimal numeral: optional sign, digits with optional fraction (or a bare
 # fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# An integer numeral: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def strip_ws(text: Column) -> Column:
@@ -23,11 +21,6 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def is_decimal(text: Column) -> Column:
-    """True when the trimmed text is a finite decimal numeral; NULL text is False."""
-    return parse_decimal(text).isNotNull()
-
-
 # The same numeral with white space allowed around it.
 PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -44,23 +37,3 @@ def parse_unpadded_decimal(text: Column) -> Column:
     """As :func:`parse_decimal`, but the text may not carry white space."""
     value = text.try_cast("double")
     return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
-
-
-def is_integer(text: Column) -> Column:
-    """True when the trimmed text is an integer numeral that fits in 32 bits."""
-    stripped = strip_ws(text)
-    return F.coalesce(
-        stripped.rlike(INTEGER_PATTERN) & stripped.try_cast("int").isNotNull(), F.lit(False)
-    )
-
-
-def parse_integer(text: Column) -> Column:
-    """The trimmed text as an int when it is an integer numeral, else NULL."""
-    stripped = strip_ws(text)
-    return F.when(stripped.rlike(INTEGER_PATTERN), stripped.try_cast("int"))
-
-
-def parse_long(text: Column) -> Column:
-    """The trimmed text as a bigint when it is an integer numeral, else NULL."""
-    stripped = strip_ws(text)
-    return F.when(stripped.rlike(INTEGER_PATTERN), stripped.try_cast("bigint"))

@@ -8,15 +8,14 @@ arithmetic with no join and no shuffle.
 score_c(x) = ln prior_c + Σ_i ( -ln(2π)/2 - ln s_ci - ((x_i - μ_ci) / s_ci)² / 2 )
 
 with s = sqrt(max(variance, 1e-9)) by default, or s = max(variance, 1e-9) when
-``spread="variance"`` (the stored variance used in place of the deviation, as the
-original scorer did).
+``spread="variance"``, which uses each stored variance in place of the deviation.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VARIANCE_FLOOR = 1e-9
@@ -32,10 +31,9 @@ def fit(train: DataFrame, width: int) -> DataFrame:
         F.array(*[F.avg(x.getItem(i)) for i in range(width)]).alias("mean"),
         F.array(*[F.var_pop(x.getItem(i)) for i in range(width)]).alias("variance"),
     )
-    # the window runs over the per-class table only (one row per class)
-    total = F.sum("rows").over(Window.partitionBy())
-    return per_class.select("label", "rows", (F.col("rows") / total).alias("prior"),
-                            "mean", "variance")
+    total = F.broadcast(train.agg(F.count(F.lit(1)).alias("total")))  # one row
+    return per_class.crossJoin(total).select(
+        "label", "rows", (F.col("rows") / F.col("total")).alias("prior"), "mean", "variance")
 
 
 def model_terms(model: DataFrame, spread: str = "std") -> list[tuple[int, float, list[float], list[float]]]:

@@ -149,7 +149,7 @@ def logistic_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_fit_random_start(spark: SparkSession, data_dir: str,
                               seed: int = RANDOM_START_SEED) -> DataFrame:
-    """Logistic regression as first designed: weights drawn uniformly from [0, 1),
+    """Logistic regression from a random start: weights drawn uniformly from [0, 1),
     ten epochs, then labels for the validation and test rows."""
     theta0 = np.random.default_rng(seed).uniform(0.0, 1.0, WIDTH).tolist()
     return _classify_logistic(spark, data_dir, "logistic_fit_random_start", theta0)[1]

@@ -106,7 +106,7 @@ def score_with_saved_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit_random_start(spark: SparkSession, data_dir: str,
                             seed: int = RANDOM_START_SEED) -> DataFrame:
-    """k-means as first designed: 20 centroids drawn uniformly from [-5, 5) per
+    """k-means from a random start: 20 centroids drawn uniformly from [-5, 5) per
     dimension, 20 rounds, then labels for every point."""
     out = run_dir(spark, "kmeans_fit_random_start")
     points = saved_points(spark, data_dir, out)

@@ -111,3 +111,11 @@ def test_classify_bayes_matches_numpy(spark, data_root):
         expected[pid] = best
     got = {r["point_id"]: r["prediction"] for r in classification.classify_bayes(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_kmeans_cost_never_rises(spark, data_root):
+    rows = clustering.kmeans_cost_by_round(spark, f"{data_root}/sf0.01").orderBy("round").collect()
+    assert [r["round"] for r in rows] == list(range(21))
+    assert rows[0]["k"] == 20
+    costs = [r["cost"] for r in rows]
+    assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))

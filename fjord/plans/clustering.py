@@ -116,3 +116,15 @@ def kmeans_fit_random_start(spark: SparkSession, data_dir: str,
     if not centers:
         return points.select("point_id", F.lit(None).cast("int").alias("cluster"))
     return KM.assign(points, centers).select("point_id", "cluster")
+
+
+def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the fitted clusters: per final cluster, its points and the mean and
+    largest squared distance of its points to the centroid."""
+    out = run_dir(spark, "kmeans_cluster_profile")
+    points = saved_points(spark, data_dir, out)
+    model = fit_model(spark, points, out)
+    labels = KM.assign(points, KM.load_centers(model))
+    return (labels.groupBy("cluster")
+            .agg(F.count(F.lit(1)).alias("points"), F.avg("distance").alias("mean_distance"),
+                 F.max("distance").alias("max_distance")))

@@ -119,3 +119,19 @@ def test_kmeans_cost_never_rises(spark, data_root):
     assert rows[0]["k"] == 20
     costs = [r["cost"] for r in rows]
     assert all(b <= a * (1 + 1e-12) for a, b in zip(costs, costs[1:]))
+
+
+def test_cluster_profile_covers_every_point(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    pts = load_points(data_dir)
+    x = np.array([p[1] for p in pts])
+    centers, counts = numpy_kmeans(x, x[:20].copy(), 20)
+    d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    best = d.argmin(axis=1)
+    rows = clustering.kmeans_cluster_profile(spark, data_dir).orderBy("cluster").collect()
+    assert sum(r["points"] for r in rows) == len(pts)
+    for r in rows:
+        mine = d[best == r["cluster"], r["cluster"]]
+        assert r["points"] == len(mine)
+        assert r["mean_distance"] == pytest.approx(float(mine.mean()), rel=1e-9)
+        assert r["max_distance"] == pytest.approx(float(mine.max()), rel=1e-9)

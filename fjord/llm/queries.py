@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjord.llm import packing, secrets, token_files
+from fjord.llm import (compression_quality, decontamination, language, packing, quality_rules, secrets,
+                       token_files, toxicity)
 from fjord.llm.frames import new_folder
 from fjord.sources.tables import load
 
@@ -51,3 +52,52 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(_listed(_of_kind(spans, base)), 256).alias("base_sha256"),
         _listed(spans).alias("spans"))
+
+
+def _fold(doc_id: Column, folds: int) -> Column:
+    return F.crc32(doc_id.cast("string")) % folds
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = load(spark, data_dir, "documents")
+    held_out = F.coalesce(_fold(F.col("doc_id"), 5) == 0, F.lit(True))
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surface counts and the verdict of the quality rules for every document. Documents
+    labelled as good are the trusted ones."""
+    trusted = load(spark, data_dir, "labels").where("quality = 1")
+    return quality_rules.score_quality(load(spark, data_dir, "documents"), trusted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "ratio")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    found = decontamination.find_benchmark_text(
+        load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), window=10)
+    n_hit = F.aggregate("shared", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = F.coalesce(_fold(F.col("doc_id"), 3) == 1, F.lit(True))
+    model = compression_quality.fit_quality(docs, labels.where(~held_out))
+    return compression_quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    held_out = F.coalesce(_fold(F.col("doc_id"), 4) == 2, F.lit(True))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjord.llm import (compression_quality, decontamination, language, packing, quality_rules, secrets,
-                       token_files, toxicity)
+from fjord.llm import (compression_quality, decontamination, html_text, language, packing, quality_rules,
+                       secrets, shingle_join, token_files, toxicity)
 from fjord.llm.frames import new_folder
 from fjord.sources.tables import load
 
@@ -101,3 +101,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(load(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.similar_documents(load(spark, data_dir, "documents"),
+                                          shingle_join.Similarity(words=4, part=85))

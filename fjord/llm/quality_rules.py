@@ -12,14 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-# Hash buckets of the word models, and the count that every bucket has besides its own.
+# Hash buckets of the word models, and the count that each bucket has besides its own and the
+# expected one, so that rare words say little.
 BUCKETS = 1 << 16
-SMOOTHING = 1.0
+SMOOTHING = 10.0
 # Least score of a kept document. Ordinary text lies near 0, text unlike the trusted
 # documents well below.
 THRESHOLD = -0.1
 # Trusted documents that the target model is counted from.
 MAX_TRUSTED = 10_000
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _words(text: Column) -> Column:
@@ -71,8 +73,9 @@ def _features(text: Column) -> Column:
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """One row, ``weights``: for each bucket, the logarithm of its share in the documents whose
-    ids ``trusted`` lists over its share in all documents. Without trusted documents, zeros."""
+    """One row, ``weights``: for each bucket, the logarithm of its count in the documents whose
+    ids ``trusted`` lists over the count expected from its share in all documents. Without
+    trusted documents, zeros."""
     ids = (trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
            .orderBy(F.xxhash64("_trusted"), "_trusted").limit(MAX_TRUSTED))
     flagged = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_trusted"), "left")
@@ -82,9 +85,8 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     every = docs.sparkSession.range(BUCKETS).join(counts, "id", "left").na.fill(0)
     listed = every.agg(F.array_sort(F.collect_list(F.struct("id", "target", "raw"))).alias("b"),
                        F.sum("target").alias("targets"), F.sum("raw").alias("raws"))
-    extra = SMOOTHING * BUCKETS
-    ratio = F.transform("b", lambda b: F.log((b["target"] + SMOOTHING) / (F.col("targets") + extra))
-                        - F.log((b["raw"] + SMOOTHING) / (F.col("raws") + extra)))
+    expected = F.col("targets") / F.greatest(F.col("raws"), F.lit(1))
+    ratio = F.transform("b", lambda b: F.log((b["target"] + SMOOTHING) / (b["raw"] * expected + SMOOTHING)))
     return listed.select(F.when(F.col("targets") > 0, ratio)
                          .otherwise(F.array_repeat(F.lit(0.0), BUCKETS)).alias("weights"))
 
@@ -100,6 +102,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     counted = surface_counts(docs, text_col)
     total = F.aggregate(_features(F.col(text_col)), F.lit(0.0), lambda s, f: s + F.get(weights, f))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD)))
+    judged = (counted.withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
+              .withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD)))
+    # Made as one row of a generator, so that a filter on them isn't moved below the word
+    # arrays, where it would split each text anew for every word.
+    found = [*COUNTS, "ratio", "base_failed", "kept"]
+    return judged.select(*[c for c in docs.columns if c not in found], F.inline(F.array(F.struct(*found))))

@@ -24,51 +24,60 @@ MAX_TRUSTED = 10_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
-
-
-def _repeated_words(grams: Column) -> Column:
-    """Words inside three-word windows that occur twice or more, from the windows' hashes."""
-    placed = F.array_sort(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("at"))))
+def _with_word_hashes(docs: DataFrame, text_col: str) -> DataFrame:
+    """``docs`` with _hashes, the hash of every word of the text (null: none) in order, and
+    word_chars. They are made by a generator: Spark moves filters and expressions below a
+    plain column, where they would split each text anew for every word."""
+    words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), SPACE), "")
+    made = F.transform(F.array(words), lambda w: F.struct(
+        F.transform(w, lambda x: F.xxhash64(x)).alias("_hashes"),
+        F.char_length(F.array_join(w, "")).cast("long").alias("word_chars")))
+    return docs.select(*[c for c in docs.columns if c not in ("_hashes", "word_chars")], F.inline(made))
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """Words inside three-word windows that occur twice or more."""
+    windows = F.slice(F.transform(hashes, lambda x, i: F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2))),
+                      F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0)))
     first = F.struct(F.lit(-3).alias("at"), F.lit(0).cast("long").alias("words"))
 
     def same(placed: Column) -> Column:
         return F.filter(placed, lambda p, i: F.coalesce(p["g"] == F.get(placed, i - 1)["g"], F.lit(False))
                         | F.coalesce(p["g"] == F.get(placed, i + 1)["g"], F.lit(False)))
 
-    # the sorted windows are held once, as the only element of an array
-    repeats = F.flatten(F.transform(F.array(placed), same))
-    starts = F.array_sort(F.transform(repeats, lambda p: p["at"]))
-    counted = F.aggregate(starts, first, lambda seen, at: F.struct(
-        at.alias("at"), (seen["words"] + F.least(F.lit(3), at - seen["at"])).alias("words")))
-    return F.when(F.size(F.array_distinct(grams)) < F.size(grams), counted["words"]).otherwise(F.lit(0))
+    def counted(grams: Column) -> Column:
+        placed = F.array_sort(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("at"))))
+        starts = F.array_sort(F.transform(F.flatten(F.transform(F.array(placed), same)), lambda p: p["at"]))
+        covered = F.aggregate(starts, first, lambda seen, at: F.struct(
+            at.alias("at"), (seen["words"] + F.least(F.lit(3), at - seen["at"])).alias("words")))
+        return F.when(F.size(F.array_distinct(grams)) < F.size(grams), covered["words"]).otherwise(F.lit(0))
+
+    # an array's only element is computed once, however often the function names it
+    return F.get(F.transform(F.array(windows), counted), F.lit(0)).cast("long")
 
 
 def surface_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` with n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words. A null text has no words. Columns of these names are replaced."""
+    return _counted(_with_word_hashes(docs, text_col), text_col).drop("_hashes")
+
+
+def _counted(docs: DataFrame, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    grams = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
-    return (docs.withColumn("_words", _words(text)).withColumn("_lines", lines)
-            .withColumn("_grams", F.slice(grams, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))))
-            .withColumns({
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": (F.size(F.split(text, r"[#*$%&|<>]", -1)) - 1).cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "n_repeat_words": _repeated_words(F.col("_grams")).cast("long")})
-            .drop("_words", "_lines", "_grams"))
-
-
-def _features(text: Column) -> Column:
-    """Hash buckets of every word and every pair of neighbours in ``text``."""
-    def pairs(words: Column) -> Column:
-        return F.flatten(F.transform(words, lambda w, i: F.array(
-            F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"),
-            F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(BUCKETS)).cast("int"))))
-    return F.flatten(F.transform(F.array(_words(text)), pairs))
+    repeats = F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return docs.withColumns({
+        "n_words": F.size("_hashes").cast("long"),
+        "n_symbols": (F.size(F.split(text, r"[#*$%&|<>]", -1)) - 1).cast("long"),
+        "n_dup_lines": F.get(repeats, F.lit(0)).cast("long"),
+        "n_repeat_words": _repeated_words(F.col("_hashes"))})
+
+
+def _features(hashes: Column) -> Column:
+    """Hash buckets of every word and every pair of neighbours."""
+    return F.concat(F.transform(hashes, lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")),
+                    F.transform(hashes, lambda x, i: F.pmod(F.xxhash64(x, F.get(hashes, i + 1)),
+                                                            F.lit(BUCKETS)).cast("int")))
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -79,8 +88,9 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     ids = (trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
            .orderBy(F.xxhash64("_trusted"), "_trusted").limit(MAX_TRUSTED))
     flagged = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_trusted"), "left")
-    counts = (flagged.select(F.col("_trusted").isNotNull().cast("long").alias("target"),
-                             F.explode(_features(F.col(text_col))).alias("id"))
+    counts = (_with_word_hashes(flagged.select("_trusted", text_col), text_col)
+              .select(F.col("_trusted").isNotNull().cast("long").alias("target"),
+                      F.explode(_features(F.col("_hashes"))).alias("id"))
               .groupBy("id").agg(F.sum("target").alias("target"), F.count("*").alias("raw")))
     every = docs.sparkSession.range(BUCKETS).join(counts, "id", "left").na.fill(0)
     listed = every.agg(F.array_sort(F.collect_list(F.struct("id", "target", "raw"))).alias("b"),
@@ -99,13 +109,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     # A constant of the plan: one number for each bucket, whatever the corpus.
     weights = ",".join(map(repr, ratio_weights(docs, trusted, id_col, text_col).first().weights))
     weights = F.split(F.lit(weights), ",").cast("array<double>")
-    counted = surface_counts(docs, text_col)
-    total = F.aggregate(_features(F.col(text_col)), F.lit(0.0), lambda s, f: s + F.get(weights, f))
+    counted = _counted(_with_word_hashes(docs, text_col), text_col)
+    total = F.aggregate(_features(F.col("_hashes")), F.lit(0.0), lambda s, f: s + F.get(weights, f))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = (counted.withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
               .withColumn("base_failed", failed)
               .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= THRESHOLD)))
-    # Made as one row of a generator, so that a filter on them isn't moved below the word
-    # arrays, where it would split each text anew for every word.
+    # by a generator again, so that a filter on the verdict doesn't compute it twice
     found = [*COUNTS, "ratio", "base_failed", "kept"]
     return judged.select(*[c for c in docs.columns if c not in found], F.inline(F.array(F.struct(*found))))

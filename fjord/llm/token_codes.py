@@ -65,8 +65,8 @@ def lookup(levels: list[Level], positions: np.ndarray) -> np.ndarray:
         goes_on = (words[word] >> bit & 1).astype(bool)
         live, at, word, bit = live[goes_on], at[goes_on], word[goes_on], bit[goes_on]
         block = at // _BLOCK
-        whole = np.bitwise_count(words.reshape(-1, 8)[block])
+        whole = np.bitwise_count(words.reshape(-1, 8)[block]).astype(np.int64)
         whole[np.arange(8) >= (word & 7)[:, None]] = 0
-        part = np.bitwise_count(words[word] & ((np.uint64(1) << bit) - np.uint64(1)))
+        part = np.bitwise_count(words[word] & ((np.uint64(1) << bit) - np.uint64(1))).astype(np.int64)
         at = np.frombuffer(level.before, "<u4")[block].astype(np.int64) + whole.sum(axis=1) + part
     return ids

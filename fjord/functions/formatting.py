@@ -41,7 +41,9 @@ def fixed_decimals(x: Column, digits: int) -> Column:
     """Text of ``x`` with exactly ``digits`` decimals (like printf ``%.{digits}f``
     with exact rounding). NULL, NaN and infinities give NULL."""
     xd = x.cast("double")
-    n = rounded_scaled(xd, digits)
+    # from 2^53 scaled units on, doubles have no further digits to round
+    large = F.abs(xd) * F.lit(float(10 ** digits)) >= F.lit(2.0 ** 53)
+    n = rounded_scaled(F.when(~large, xd), digits)
     negative = xd.cast("string").startswith("-")
     sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     if digits == 0:
@@ -54,4 +56,5 @@ def fixed_decimals(x: Column, digits: int) -> Column:
             F.lpad(F.pmod(n, unit).cast("string"), digits, "0"),
         )
     finite = xd.isNotNull() & ~F.isnan(xd) & (F.abs(xd) != F.lit(float("inf")))
+    body = F.when(large, F.format_string(f"%.{digits}f", F.abs(xd))).otherwise(body)
     return F.when(finite, F.concat(sign, body))

@@ -2,8 +2,8 @@
 
 Fitting is one grouped aggregate per class (count, means and population variances,
 combined map-side). The model has one row per class and is read back to the driver,
-where each class's constant term is folded once; scoring is then unrolled column
-arithmetic with no join and no shuffle.
+where each class's constant term is folded once; NumPy then scores Arrow batches against
+blocks of classes, with no join and no shuffle, however many classes there are.
 
 score_c(x) = ln prior_c + Σ_i ( -ln(2π)/2 - ln s_ci - ((x_i - μ_ci) / s_ci)² / 2 )
 
@@ -14,13 +14,17 @@ with s = sqrt(max(variance, 1e-9)) by default, or s = max(variance, 1e-9) when
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VARIANCE_FLOOR = 1e-9
-# Most classes a model may have; scoring keeps every class's terms in the plan.
-MAX_CLASSES = 10_000
+# Classes that a batch of points is scored against at a time.
+CLASS_BLOCK = 64
 
 
 def fit(train: DataFrame, width: int) -> DataFrame:
@@ -38,8 +42,6 @@ def fit(train: DataFrame, width: int) -> DataFrame:
 
 def model_terms(model: DataFrame, spread: str = "std") -> list[tuple[int, float, list[float], list[float]]]:
     """(label, constant, means, 1/s) per class, read from the saved model table."""
-    if model.limit(MAX_CLASSES + 1).count() > MAX_CLASSES:
-        raise ValueError(f"naive Bayes model has more than {MAX_CLASSES} classes")
     terms = []
     half_log_2pi = 0.5 * math.log(2.0 * math.pi)
     for r in model.orderBy("label").collect():
@@ -54,32 +56,62 @@ def model_terms(model: DataFrame, spread: str = "std") -> list[tuple[int, float,
     return terms
 
 
-def score(features: Column, const: float, means: list[float], inv_spreads: list[float]) -> Column:
-    total = None
-    for i, (m, inv) in enumerate(zip(means, inv_spreads)):
-        z = (features.getItem(i) - F.lit(m)) * F.lit(inv)
-        term = z * z
-        total = term if total is None else total + term
-    return F.lit(const) - F.lit(0.5) * total
+def _scorer(model: DataFrame, spread: str):
+    """The model's labels, and a function from an Arrow column of features to the scores of
+    every point (rows) for a block of classes (columns)."""
+    terms = model_terms(model, spread)
+    labels = np.array([t[0] for t in terms], np.int64)
+    consts, means, inverse = (np.array([t[i] for t in terms], float) for i in (1, 2, 3))
+
+    def score(features: pa.Array, block: slice) -> np.ndarray:
+        x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1).astype(float)
+        out = np.empty((len(x), len(consts[block])))
+        for i, (const, mean, inv) in enumerate(zip(consts[block], means[block], inverse[block])):
+            z = (x - mean) * inv
+            out[:, i] = const - 0.5 * np.einsum("ij,ij->i", z, z)
+        return out
+
+    return labels, score
+
+
+def _class_blocks(n: int) -> list[slice]:
+    return [slice(i, min(n, i + CLASS_BLOCK)) for i in range(0, n, CLASS_BLOCK)]
 
 
 def scores(points: DataFrame, model: DataFrame, spread: str = "std") -> DataFrame:
     """(point_id, label, score) for every point and class."""
-    terms = model_terms(model, spread)
-    per_class = F.array(*[
-        F.struct(F.lit(label).alias("label"), score(F.col("features"), c, m, inv).alias("score"))
-        for label, c, m, inv in terms
-    ])
-    return points.select("point_id", F.inline(per_class))
+    labels, score = _scorer(model, spread)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in _class_blocks(len(labels)) if batch.num_rows else ():
+                found, own = score(batch.column(1), block), labels[block]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), len(own)))),
+                     pa.array(np.tile(own, len(found)).astype(np.int32)), pa.array(found.ravel())],
+                    names=["point_id", "label", "score"])
+
+    return points.select("point_id", "features").mapInArrow(run, "point_id long, label int, score double")
 
 
 def predict(points: DataFrame, model: DataFrame, spread: str = "std",
             keep: tuple[str, ...] = ("point_id", "split")) -> DataFrame:
     """Each point's class with the greatest score; ties go to the lowest label."""
-    terms = model_terms(model, spread)
-    best = F.array_max(F.array(*[
-        F.struct(score(F.col("features"), c, m, inv).alias("score"), F.lit(-label).alias("neg_label"))
-        for label, c, m, inv in terms
-    ]))
-    return points.select(*[k for k in keep if k in points.columns],
-                         (-best["neg_label"]).cast("int").alias("prediction"))
+    labels, score = _scorer(model, spread)
+    kept = points.select(*[k for k in keep if k in points.columns])
+    schema = T.StructType([*kept.schema.fields, T.StructField("prediction", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = np.full(batch.num_rows, -np.inf)
+            label = np.full(batch.num_rows, labels[0] if len(labels) else 0)
+            for block in _class_blocks(len(labels)) if batch.num_rows else ():
+                found = score(batch.column(batch.num_columns - 1), block)
+                top = found.argmax(axis=1)
+                better = found[np.arange(len(found)), top] > best
+                best = np.where(better, found[np.arange(len(found)), top], best)
+                label = np.where(better, labels[block][top], label)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(label.astype(np.int32))],
+                                             names=schema.names)
+
+    return points.select(*kept.columns, "features").mapInArrow(run, schema)

@@ -16,15 +16,11 @@ from fjord.operators.joins import broadcast_if_small
 from fjord.sources.ego import distinct_nodes, whitespace_tokens
 
 RELATIONSHIP = "Be_Friend_With"
-# Largest flag dictionary (positions) that decoding keeps in the plan.
-MAX_DICTIONARY = 100_000
 
 
 def dictionary_blocks(feature_names: DataFrame) -> list[tuple[str, list[tuple[int, int]]]]:
     """(attribute, [(pos, value_id) by pos]) per attribute, ordered by first position.
-    The dictionary is small and fixed; its size is checked before collecting."""
-    if feature_names.limit(MAX_DICTIONARY + 1).count() > MAX_DICTIONARY:
-        raise ValueError(f"flag dictionary has more than {MAX_DICTIONARY} positions")
+    The dictionary is as long as the flag text of a single node."""
     blocks: dict[str, list[tuple[int, int]]] = {}
     for r in feature_names.select("name", "pos", "value_id").collect():
         blocks.setdefault(r["name"], []).append((int(r["pos"]), int(r["value_id"])))

@@ -36,11 +36,11 @@ _SHARD_SUMS = "shard long, n long, sums array<double>"
 
 def prepare(train: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     """Training rows (point_id, features, label) grouped by shard and sorted by id
-    within it, checkpointed so every epoch reads them in that order."""
+    within it, one shard to a partition, checkpointed so every epoch reads them in that order."""
     shard = F.pmod(F.col("point_id"), F.lit(n_shards))
     arranged = (train.select(shard.alias("shard"), "point_id", "features",
                              F.col("label").cast("double").alias("label"))
-                .repartition(n_shards, "shard")
+                .repartitionById(n_shards, F.col("shard").cast("int"))
                 .sortWithinPartitions("shard", "point_id"))
     return arranged.checkpoint(eager=True)
 

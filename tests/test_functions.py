@@ -52,3 +52,10 @@ def test_fixed_decimals_round_exact_value(spark):
 def test_sampling_hash_matches_md5_rule(spark):
     got = spark.range(1).select((unit_hash(F.lit("7"), 42) * F.lit(4294967296.0)).cast("bigint")).first()[0]
     assert got == 1409445407
+
+
+def test_fixed_decimals_of_large_numbers(spark):
+    rows = spark.createDataFrame([(1e13,), (1e300,), (-1e19,), (2.5,)], "x double")
+    got = [r[0] for r in rows.select(fixed_decimals(F.col("x"), 8)).collect()]
+    assert got == ["1" + "0" * 13 + "." + "0" * 8, "1" + "0" * 300 + "." + "0" * 8,
+                   "-1" + "0" * 19 + "." + "0" * 8, "2.50000000"]

@@ -6,6 +6,8 @@ from __future__ import annotations
 import math
 import re
 
+import tempfile
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -135,3 +137,27 @@ def test_cluster_profile_covers_every_point(spark, data_root):
         assert r["points"] == len(mine)
         assert r["mean_distance"] == pytest.approx(float(mine.mean()), rel=1e-9)
         assert r["max_distance"] == pytest.approx(float(mine.max()), rel=1e-9)
+
+
+def test_bayes_with_hundreds_of_classes(spark):
+    from fjord.operators import bayes
+
+    rng = np.random.default_rng(4)
+    mean, variance = rng.normal(0, 9, (300, 3)), rng.uniform(0.5, 2, (300, 3))
+    model = spark.createDataFrame([(i, 1, 1 / 300, mean[i].tolist(), variance[i].tolist()) for i in range(300)],
+                                  "label int, rows long, prior double, mean array<double>, variance array<double>")
+    x = rng.normal(0, 9, (40, 3))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "point_id long, features array<double>")
+    logs = -0.5 * (np.log(2 * np.pi * variance) + (x[:, None] - mean) ** 2 / variance).sum(axis=2) - np.log(300)
+    assert {r[0]: r[1] for r in bayes.predict(points, model).collect()} == dict(enumerate(logs.argmax(axis=1)))
+    got = {(r[0], r[1]): r[2] for r in bayes.scores(points, model).collect()}
+    assert len(got) == 40 * 300 and all(np.isclose(got[i, j], logs[i, j]) for i in range(40) for j in range(300))
+
+
+def test_each_logistic_shard_has_its_own_partition(spark):
+    from fjord.operators import logistic
+
+    rows = spark.range(400).selectExpr("id as point_id", "array(1.0D, 2.0D) as features", "1 as label")
+    spark.sparkContext.setCheckpointDir(spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp())
+    shards = logistic.prepare(rows).selectExpr("spark_partition_id() as part", "shard").distinct().collect()
+    assert len(shards) == 16 == len({r.part for r in shards})

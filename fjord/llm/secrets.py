@@ -86,9 +86,12 @@ def _strings(values: list[str]) -> Column:
 
 def build_trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
     """Postings (trigram, doc_id) of the given lower-case trigrams in ``docs.text``."""
-    text = F.lower("text")
-    held = F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
-    return docs.select(F.explode(held).alias("trigram"), "doc_id")
+    def held(text: Column) -> Column:
+        return F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
+
+    # an array's only element is computed once, not once for each trigram
+    found = F.flatten(F.transform(F.array(F.lower("text")), held))
+    return docs.select(F.explode(found).alias("trigram"), "doc_id")
 
 
 def find_candidates(postings: DataFrame, queries: dict[str, list[list[str]]]) -> DataFrame:

@@ -11,10 +11,10 @@ from fjord.llm.frames import new_folder, saved
 def connected_components(links: DataFrame) -> DataFrame:
     """For every id in ``links`` (a, b): id and component_id, the smallest id that links lead to.
 
-    Every round ties each id, and all its neighbours, to the smallest of them, until nothing
-    changes; chains shorten by half or more each time. A round is a grouped minimum, combined
-    before the shuffle, so ids with very many links are no burden. Rounds are written to the
-    shared folder.
+    Every round ties each id, and all its neighbours, to the smallest of them, until each has
+    one tie, to the smallest id of its component; chains shorten by half or more each time. A
+    round is a grouped minimum, combined before the shuffle, so ids with very many links are no
+    burden. Rounds are written to the shared folder.
     """
     spark = links.sparkSession
     folder = new_folder(spark, "components")
@@ -32,10 +32,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         following = (tied.join(lowest, "id").where("low != least")
                      .select(F.col("low").alias("id"), F.col("least").alias("low"))
                      .union(lowest.select("id", "least")).where("id != low").distinct())
-        following = saved(following, f"{folder}/{step}")
-        sums = [e.agg(F.count("*"), F.sum(F.xxhash64("id", "low").cast("decimal(38,0)"))).first()
-                for e in (edges, following)]
-        edges = following
-        if sums[0] == sums[1]:
+        edges = saved(following, f"{folder}/{step}")
+        # settled once every id has one tie, to an id without ties
+        ties = (edges.select("id", F.lit(1).alias("up"), F.lit(0).alias("down"))
+                .union(edges.select("low", F.lit(0), F.lit(1)))
+                .groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")))
+        if ties.where("up + down > 1").isEmpty():
             roots = edges.select(F.col("low").alias("id"), F.col("low").alias("component_id")).distinct()
             return edges.select("id", F.col("low").alias("component_id")).union(roots)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
-# Hash buckets of the word models, and the count that each bucket has besides its own and the
+# Hash buckets of the word models (a power of two), and the count that each bucket has besides its own and the
 # expected one, so that rare words say little.
 BUCKETS = 1 << 16
 SMOOTHING = 10.0
@@ -46,8 +46,8 @@ def _repeated_words(hashes: Column) -> Column:
                         | F.coalesce(p["g"] == F.get(placed, i + 1)["g"], F.lit(False)))
 
     def counted(grams: Column) -> Column:
-        placed = F.array_sort(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("at"))))
-        starts = F.array_sort(F.transform(F.flatten(F.transform(F.array(placed), same)), lambda p: p["at"]))
+        placed = F.sort_array(F.transform(grams, lambda g, i: F.struct(g.alias("g"), i.alias("at"))))
+        starts = F.sort_array(F.transform(F.flatten(F.transform(F.array(placed), same)), lambda p: p["at"]))
         covered = F.aggregate(starts, first, lambda seen, at: F.struct(
             at.alias("at"), (seen["words"] + F.least(F.lit(3), at - seen["at"])).alias("words")))
         return F.when(F.size(F.array_distinct(grams)) < F.size(grams), covered["words"]).otherwise(F.lit(0))
@@ -73,11 +73,19 @@ def _counted(docs: DataFrame, text_col: str) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("_hashes"))})
 
 
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1))
+
+
+def _pair(hashes: Column, x: Column, i: Column) -> Column:
+    """Hash of word ``i``, whose own hash is ``x``, and the next one."""
+    return F.xxhash64(x, F.get(hashes, i + 1))
+
+
 def _features(hashes: Column) -> Column:
     """Hash buckets of every word and every pair of neighbours."""
-    return F.concat(F.transform(hashes, lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")),
-                    F.transform(hashes, lambda x, i: F.pmod(F.xxhash64(x, F.get(hashes, i + 1)),
-                                                            F.lit(BUCKETS)).cast("int")))
+    return F.concat(F.transform(hashes, _bucket),
+                    F.transform(hashes, lambda x, i: _bucket(_pair(hashes, x, i))))
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -110,7 +118,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     weights = ",".join(map(repr, ratio_weights(docs, trusted, id_col, text_col).first().weights))
     weights = F.split(F.lit(weights), ",").cast("array<double>")
     counted = _counted(_with_word_hashes(docs, text_col), text_col)
-    total = F.aggregate(_features(F.col("_hashes")), F.lit(0.0), lambda s, f: s + F.get(weights, f))
+    hashes = F.col("_hashes")
+    ratios = F.transform(hashes, lambda x, i: F.get(weights, _bucket(x)) + F.get(weights, _bucket(_pair(hashes, x, i))))
+    total = F.aggregate(ratios, F.lit(0.0), lambda s, r: s + r)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = (counted.withColumn("ratio", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words"))).otherwise(0.0))
               .withColumn("base_failed", failed)

@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from fjord.session import build_session  # noqa: E402
+from fjord.session import build_session
 
 
 @pytest.fixture(scope="session")

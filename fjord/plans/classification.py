@@ -49,9 +49,9 @@ def _bayes_model(spark: SparkSession, points: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class: rows, prior, feature means and population variances; saved."""
-    out = run_dir(spark, "bayes_fit")
+def bayes_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Per class: rows, prior, feature means and population variances; saved in ``out``."""
+    out = out or run_dir(spark, "bayes_fit")
     return _bayes_model(spark, saved_labeled_points(spark, data_dir, out), out)
 
 
@@ -86,13 +86,11 @@ def bayes_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion(align(_validation(points), predictions))
 
 
-def score_with_saved_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label rows with a naive Bayes model table read back from where a fit saved it."""
-    out = run_dir(spark, "score_with_saved_bayes_model")
-    points = saved_labeled_points(spark, data_dir, out)
-    _bayes_model(spark, points, out)
-    saved = spark.read.parquet(f"{out}/bayes_model")
-    return NB.predict(_scored(points), saved)
+def score_with_saved_bayes_model(spark: SparkSession, data_dir: str, fit_dir: str) -> DataFrame:
+    """Label rows with the model table that ``bayes_fit`` saved in ``fit_dir``. Nothing is
+    fitted."""
+    points = saved_labeled_points(spark, data_dir, run_dir(spark, "score_with_saved_bayes_model"))
+    return NB.predict(_scored(points), spark.read.parquet(f"{fit_dir}/bayes_model"))
 
 
 # ---- logistic regression -------------------------------------------------------------
@@ -109,28 +107,29 @@ def logistic_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     return LR.weights_frame(spark, LR.epoch(arranged, [0.0] * WIDTH, LR.RATE))
 
 
-def _fit_logistic(spark: SparkSession, data_dir: str, job: str, theta0=None):
-    out = run_dir(spark, job)
+def _fit_logistic(spark: SparkSession, data_dir: str, job: str, theta0=None, out: str | None = None):
+    out = out or run_dir(spark, job)
     points = saved_labeled_points(spark, data_dir, out)
     theta0 = theta0 if theta0 is not None else [0.0] * WIDTH
     theta = LR.fit(spark, _arranged(spark, points), theta0, LR.EPOCHS, LR.RATE, f"{out}/weights")
-    return out, points, theta
+    return points, theta
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten sharded epochs from zeros; the weights are saved after every epoch."""
-    _, _, theta = _fit_logistic(spark, data_dir, "logistic_fit")
+def logistic_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Ten sharded epochs from zeros; the weights are saved in ``out`` after every epoch."""
+    _, theta = _fit_logistic(spark, data_dir, "logistic_fit", out=out)
     return LR.weights_frame(spark, theta)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-1 probability of each validation and test row."""
-    _, points, theta = _fit_logistic(spark, data_dir, "logistic_scores")
+    points, theta = _fit_logistic(spark, data_dir, "logistic_scores")
     return LR.score(_scored(points), theta).select("point_id", "split", "probability")
 
 
 def _classify_logistic(spark: SparkSession, data_dir: str, job: str, theta0=None):
-    out, points, theta = _fit_logistic(spark, data_dir, job, theta0)
+    out = run_dir(spark, job)
+    points, theta = _fit_logistic(spark, data_dir, job, theta0, out)
     predictions = LR.score(_scored(points), theta).select("point_id", "split", "prediction")
     write_labels(predictions, f"{out}/predictions", "prediction")
     return points, predictions
@@ -155,10 +154,12 @@ def logistic_fit_random_start(spark: SparkSession, data_dir: str,
     return _classify_logistic(spark, data_dir, "logistic_fit_random_start", theta0)[1]
 
 
-def score_with_saved_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score rows with a weight table read back from where a fit saved it, matching
-    weights to features by dim."""
-    out, points, _ = _fit_logistic(spark, data_dir, "score_with_saved_weights")
-    last = models.last_step(spark, f"{out}/weights", "epoch")
-    theta = LR.load_weights(models.load_step(spark, f"{out}/weights", "epoch", last), WIDTH)
+def score_with_saved_weights(spark: SparkSession, data_dir: str, fit_dir: str) -> DataFrame:
+    """Score rows with the last weight table that ``logistic_fit`` saved in ``fit_dir``,
+    matching weights to features by dim. Nothing is fitted."""
+    points = saved_labeled_points(spark, data_dir, run_dir(spark, "score_with_saved_weights"))
+    last = models.last_step(spark, f"{fit_dir}/weights", "epoch")
+    if last is None:
+        raise ValueError(f"no saved weights in {fit_dir}")
+    theta = LR.load_weights(models.load_step(spark, f"{fit_dir}/weights", "epoch", last), WIDTH)
     return LR.score(_scored(points), theta)

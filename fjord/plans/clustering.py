@@ -60,10 +60,10 @@ def fit_model(spark: SparkSession, points: DataFrame, out: str, centers=None,
                   width=WIDTH, history=history)
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """k-means with k = 20 by 20 rounds from the 20 lowest-id points; the model is
     saved after every round."""
-    out = run_dir(spark, "kmeans_fit")
+    out = out or run_dir(spark, "kmeans_fit")
     return fit_model(spark, saved_points(spark, data_dir, out), out)
 
 
@@ -93,15 +93,14 @@ def kmeans_cost_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(history, "round int, k int, cost double")
 
 
-def score_with_saved_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label points with the centroid table a k-means fit saved, read back from its
-    folder and matched by cluster number."""
-    out = run_dir(spark, "score_with_saved_centroids")
-    points = saved_points(spark, data_dir, out)
-    fit_model(spark, points, out)
-    last = models.last_step(spark, f"{out}/model", "round")
-    saved = models.load_step(spark, f"{out}/model", "round", last)
-    return KM.assign(points, KM.load_centers(saved))
+def score_with_saved_centroids(spark: SparkSession, data_dir: str, fit_dir: str) -> DataFrame:
+    """Label points with the last centroid table that ``kmeans_fit`` saved in ``fit_dir``,
+    matched by cluster number. Nothing is fitted."""
+    points = saved_points(spark, data_dir, run_dir(spark, "score_with_saved_centroids"))
+    last = models.last_step(spark, f"{fit_dir}/model", "round")
+    if last is None:
+        raise ValueError(f"no saved centroids in {fit_dir}")
+    return KM.assign(points, KM.load_centers(models.load_step(spark, f"{fit_dir}/model", "round", last)))
 
 
 def kmeans_fit_random_start(spark: SparkSession, data_dir: str,

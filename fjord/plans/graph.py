@@ -141,22 +141,25 @@ def ego_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- CSV export and load -----------------------------------------------------------
 
+# Circle names are free text: quotes inside them are doubled, and their spaces stay.
+CIRCLE_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_csv(t, out: str) -> None:
     """Per network, three CSV folders below ``out`` (partitioned by ego_id): edges
     with owner edges (header from_id,to_id), decoded attributes (header id,<names>),
-    and circles as 'name,member member ...' lines in file order without a header."""
+    and circles (header circle_pos,circle,members) with members joined by spaces. A large
+    network is spread over several files."""
     edges = _all_edges(t)
-    (edges.repartition("ego_id").write.mode("overwrite").partitionBy("ego_id")
+    (edges.repartitionByRange("ego_id", "from_id", "to_id").sortWithinPartitions("ego_id").write.mode("overwrite").partitionBy("ego_id")
      .option("header", True).csv(f"{out}/edges"))
     attributes = G.decode_attributes(t["ego_node_flags"], G.dictionary_blocks(t["feature_names"]))
-    (attributes.withColumnRenamed("node_id", "id").repartition("ego_id").sortWithinPartitions("id")
+    (attributes.withColumnRenamed("node_id", "id").repartitionByRange("ego_id", "id").sortWithinPartitions("ego_id", "id")
      .write.mode("overwrite").partitionBy("ego_id").option("header", True).csv(f"{out}/attributes"))
-    circles = ego.read_circles(t["ego_circles"])
-    lines = circles.select(
-        "ego_id", "circle_pos",
-        F.concat_ws(",", F.col("circle"), F.array_join(F.col("members").cast("array<string>"), " ")).alias("value"))
-    (lines.repartition("ego_id").sortWithinPartitions("ego_id", "circle_pos").select("ego_id", "value")
-     .write.mode("overwrite").partitionBy("ego_id").text(f"{out}/circles"))
+    circles = ego.read_circles(t["ego_circles"]).select(
+        "ego_id", "circle_pos", "circle", F.array_join(F.col("members").cast("array<string>"), " ").alias("members"))
+    (circles.repartitionByRange("ego_id", "circle_pos").sortWithinPartitions("ego_id", "circle_pos")
+     .write.mode("overwrite").partitionBy("ego_id").options(**CIRCLE_CSV).csv(f"{out}/circles"))
 
 
 def export_ego_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +170,7 @@ def export_ego_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for kind, reader in (("edges", spark.read.option("header", True).csv),
                          ("attributes", spark.read.option("header", True).csv),
-                         ("circles", spark.read.text)):
+                         ("circles", spark.read.options(**CIRCLE_CSV).csv)):
         counts.append(reader(f"{out}/{kind}").groupBy("ego_id").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.col("ego_id").cast("bigint"), F.lit(kind).alias("file"), "rows"))
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
@@ -175,19 +178,17 @@ def export_ego_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_graph_csv(spark: SparkSession, folder: str, attribute_names: list[str]) -> dict:
     """Typed tables from an export: edges (ego_id, from_id, to_id), attributes (id,
-    ego_id, attributes as int) and circles (ego_id, line_no, circle, members)."""
+    ego_id, attributes as int) and circles (ego_id, circle_pos, circle, members)."""
     edges = (spark.read.option("header", True).csv(f"{folder}/edges")
              .select(F.col("ego_id").cast("bigint"), F.col("from_id").try_cast("bigint").alias("from_id"),
                      F.col("to_id").try_cast("bigint").alias("to_id")))
     raw_attrs = spark.read.option("header", True).csv(f"{folder}/attributes")
     attributes = raw_attrs.select(F.col("id").try_cast("bigint").alias("id"), F.col("ego_id").cast("bigint"),
                                   *[F.col(n).try_cast("int").alias(n) for n in attribute_names])
-    raw_circles = spark.read.text(f"{folder}/circles").withColumn("line_no", F.monotonically_increasing_id())
-    circles = raw_circles.select(
-        F.col("ego_id").cast("bigint"), "line_no",
-        F.substring_index("value", ",", 1).alias("circle"),
-        F.transform(F.split(F.expr("substring(value, instr(value, ',') + 1)"), " "),
-                    lambda t: t.try_cast("bigint")).alias("members"))
+    members = F.transform(F.split("members", " "), lambda m: m.try_cast("bigint"))
+    circles = (spark.read.options(**CIRCLE_CSV).csv(f"{folder}/circles")
+               .select(F.col("ego_id").cast("bigint"), F.col("circle_pos").cast("int"), "circle",
+                       F.coalesce(F.array_compact(members), F.array().cast("array<bigint>")).alias("members")))
     return {"edges": edges, "attributes": attributes, "circles": circles}
 
 
@@ -200,8 +201,7 @@ def read_graph_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [name for name, _ in G.dictionary_blocks(t["feature_names"])]
     loaded = load_graph_csv(spark, out, names)
     ids = loaded["attributes"].select("id", "ego_id")
-    memberships = (loaded["circles"].select("ego_id", F.col("line_no").alias("circle_pos"), "circle",
-                                            F.explode("members").alias("member"))
+    memberships = (loaded["circles"].select("ego_id", "circle_pos", "circle", F.explode("members").alias("member"))
                    .join(ids.select(F.col("id").alias("member")), "member", "left_semi"))
     circles = G.collect_circles(memberships, ids)
     return G.build_vertices(loaded["attributes"].withColumnRenamed("id", "node_id"), circles)

@@ -10,21 +10,26 @@ from fjord.sources.tables import load
 from fjord.streaming import merge as M
 from fjord.streaming import reviews as S
 
-# Days of received_at per merge batch. The merged table does not depend on it.
-DAYS_PER_BATCH = 1
-# Batch size of the registered merge job: one Spark job per batch, so whole months
-# keep the job short; the merged table is the same for any batch size.
-MONTH_BATCH_DAYS = 30
+# UTC days of received_at that one commit merges when a history of years is loaded; each
+# commit is a Spark job. The merged table is the same for any number.
+DAYS_PER_BATCH = 30
 
 
-def merge_review_batches(spark: SparkSession, data_dir: str, days_per_batch: int = MONTH_BATCH_DAYS) -> DataFrame:
-    """Upsert the records in batches of whole UTC days of received_at, oldest first,
-    into a table keyed by review_id holding each review's latest parsed version;
-    returns the final version."""
+def merge_review_batches(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                         days_per_batch: int = DAYS_PER_BATCH, at_most: int | None = None) -> DataFrame:
+    """Upsert the records in batches of whole UTC days of received_at, oldest first, into a
+    table keyed by review_id holding each review's latest parsed version; returns the table.
+
+    ``table_dir`` is where the table lives (by default a new folder). A later call with the
+    same folder and ``days_per_batch`` goes on with the batches not committed yet. A batch
+    is committed once, so call it when its days are complete. ``at_most`` limits how many
+    batches one call merges.
+    """
     out = run_dir(spark, "merge_review_batches")
-    batches = M.stage(load(spark, data_dir, "review_records"), f"{out}/staging", days_per_batch)
-    M.apply_batches(spark, f"{out}/staging", batches, f"{out}/table")
-    return M.current_table(spark, f"{out}/table")
+    records = load(spark, data_dir, "review_records")
+    table_dir = table_dir or f"{out}/table"
+    M.apply_batches(records, f"{out}/staging", table_dir, days_per_batch, at_most)
+    return M.current_table(records, table_dir)
 
 
 def ingest_arrivals(spark: SparkSession, landing_dir: str, out: str,

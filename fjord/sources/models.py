@@ -9,10 +9,9 @@ the step folder's ``_SUCCESS`` marker tells complete steps from interrupted ones
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def step_path(model_dir: str, step_name: str, step: int) -> str:
+def step_path(model_dir: str, step_name: str, step: int | str) -> str:
     return f"{model_dir.rstrip('/')}/{step_name}={step}"
 
 
@@ -22,25 +21,16 @@ def save_step(df: DataFrame, model_dir: str, step_name: str, step: int) -> str:
     return path
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def saved_steps(spark: SparkSession, model_dir: str, step_name: str) -> list[int]:
+    """Numbers of all completely saved steps in order; none if the folder does not exist."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(step_path(model_dir, step_name, "*") + "/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
 
 
 def last_step(spark: SparkSession, model_dir: str, step_name: str) -> int | None:
     """The highest completely saved step number, or None when nothing is saved."""
-    try:
-        steps = (spark.read.parquet(model_dir).select(F.col(step_name)).distinct()
-                 .orderBy(F.col(step_name).desc()).collect())
-    except Exception:  # no step saved yet
-        return None
-    for row in steps:
-        n = int(row[0])
-        if _complete(spark, step_path(model_dir, step_name, n)):
-            return n
-    return None
+    return max(saved_steps(spark, model_dir, step_name), default=None)
 
 
 def load_step(spark: SparkSession, model_dir: str, step_name: str, step: int) -> DataFrame:

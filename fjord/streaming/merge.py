@@ -1,16 +1,16 @@
-"""Upserting review records, batch by batch, into a table keyed by review_id.
-
-Records are grouped into batches by UTC day of ``received_at`` (``days_per_batch``
-days each), oldest first, and staged once partitioned by batch so each merge reads
-only its own batch. A merge keeps, per review_id, the record with the greatest
-(received_at, record_id) among the stored version and the batch, and writes the result
-as the next table version; the version folder's commit marker is the commit. After a
-stop the job resumes from the first uncommitted batch, and re-applying a batch changes
-nothing, because the merge is a maximum per key.
+"""Upserting review records, day by day, into a table keyed by review_id.
+
+The table is a folder of changes: each batch (``days_per_batch`` UTC days of
+``received_at``) commits the latest record of every review that it touches, in a folder of
+its own. Reading the table takes, per review_id, the record with the greatest
+(received_at, record_id) over all commits. So a batch costs what its own records cost,
+however large the table is, and applying a batch again changes nothing.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from fjord.sources import models
 from fjord.sources.reviews import parse_reviews
 
 MICROS_PER_DAY = 86_400_000_000
+# Batches that are merged at the same time; one alone is often too small to fill a cluster.
+PARALLEL_BATCHES = 8
 
 
 def utc_day(ts_col: str = "received_at"):
@@ -25,51 +27,53 @@ def utc_day(ts_col: str = "received_at"):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def _ordered(parsed: DataFrame) -> DataFrame:
-    rest = [c for c in parsed.columns if c not in ("review_id", "record_id", "received_at")]
-    return parsed.select("review_id", "record_id", "received_at", *rest)
-
-
-def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per review_id, the row with the greatest (received_at, record_id) among the
-    stored version and the batch's parsed records (one shuffle)."""
-    incoming = _ordered(parse_reviews(batch.filter(F.col("review_id").isNotNull())))
-    both = incoming if current is None else current.unionByName(incoming)
-    payload = [c for c in both.columns if c not in ("review_id", "received_at", "record_id")]
-    best = both.groupBy("review_id").agg(F.max(F.struct("received_at", "record_id", *payload)).alias("v"))
+def latest(parsed: DataFrame) -> DataFrame:
+    """Per review_id, the row with the greatest (received_at, record_id)."""
+    payload = [c for c in parsed.columns if c not in ("review_id", "received_at", "record_id")]
+    best = parsed.groupBy("review_id").agg(F.max(F.struct("received_at", "record_id", *payload)).alias("v"))
     return best.select("review_id", "v.record_id", "v.received_at", *[f"v.{c}" for c in payload])
 
 
-def stage(records: DataFrame, staging_dir: str, days_per_batch: int = 1) -> list[int]:
-    """Write the records partitioned by batch number; returns the batch numbers."""
+def stage(records: DataFrame, staging_dir: str, days_per_batch: int = 1,
+          done: list[int] | None = None) -> list[int]:
+    """Write the records of all batches but those in ``done``, one folder a batch; returns
+    their numbers. A large batch is spread over several tasks and files."""
     numbered = records.withColumn("batch", F.floor(utc_day() / F.lit(days_per_batch)).cast("bigint"))
-    numbered.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(staging_dir)
-    staged = records.sparkSession.read.parquet(staging_dir)
-    return [int(r[0]) for r in staged.select("batch").distinct().orderBy("batch").collect()]
-
-
-def apply_batches(spark: SparkSession, staging_dir: str, batches: list[int], table_dir: str,
-                  stop_after: int | None = None) -> int | None:
-    """Merge every batch not yet committed to ``table_dir``; returns the last committed
-    batch number. ``stop_after`` stops after that many merges (a planned stop)."""
-    last = models.last_step(spark, table_dir, "version")
-    staged = spark.read.parquet(staging_dir)
-    done = 0
-    for b in batches:
-        if last is not None and b <= last:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        current = models.load_step(spark, table_dir, "version", last) if last is not None else None
-        merged = merge(current, staged.filter(F.col("batch") == F.lit(b)).drop("batch"))
-        merged.write.mode("overwrite").parquet(models.step_path(table_dir, "version", b))
-        last, done = b, done + 1
-    return last
-
-
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed version of the keyed table."""
-    last = models.last_step(spark, table_dir, "version")
-    if last is None:
-        raise ValueError(f"nothing committed in {table_dir}")
-    return models.load_step(spark, table_dir, "version", last)
+    numbered = numbered.where(F.col("review_id").isNotNull() & F.col("batch").isNotNull())
+    if done:
+        numbered = numbered.where(~F.col("batch").isin(done))
+    (numbered.repartitionByRange("received_at", "record_id").sortWithinPartitions("batch")
+     .write.partitionBy("batch").parquet(staging_dir))
+    staged = records.sparkSession.read.schema(numbered.schema).parquet(staging_dir)
+    return [r[0] for r in staged.select("batch").distinct().orderBy("batch").collect()]
+
+
+def apply_batch(parsed: DataFrame, table_dir: str, batch: int) -> None:
+    """Commit the parsed records of one batch to the table."""
+    latest(parsed).write.mode("overwrite").parquet(models.step_path(table_dir, "batch", batch))
+
+
+def apply_batches(records: DataFrame, staging_dir: str, table_dir: str, days_per_batch: int = 1,
+                  at_most: int | None = None) -> None:
+    """Merge the batches of ``records`` that ``table_dir`` does not hold yet, oldest first;
+    ``at_most`` so many in this call. Records are parsed once and staged in ``staging_dir``."""
+    spark, parsed = records.sparkSession, parse_reviews(records)
+    schema = parsed.schema
+    waiting = stage(parsed, staging_dir, days_per_batch, models.saved_steps(spark, table_dir, "batch"))
+
+    def apply(batch: int) -> None:
+        staged = spark.read.schema(schema).parquet(models.step_path(staging_dir, "batch", batch))
+        apply_batch(staged, table_dir, batch)
+
+    with ThreadPoolExecutor(PARALLEL_BATCHES) as pool:
+        list(pool.map(apply, waiting[:at_most]))
+
+
+def current_table(records: DataFrame, table_dir: str) -> DataFrame:
+    """The keyed table with every committed batch applied. ``records`` gives the columns."""
+    spark = records.sparkSession
+    schema = latest(parse_reviews(records)).schema
+    commits = [models.step_path(table_dir, "batch", b) for b in models.saved_steps(spark, table_dir, "batch")]
+    if not commits:
+        return spark.createDataFrame([], schema)
+    return latest(spark.read.schema(schema).parquet(*commits))

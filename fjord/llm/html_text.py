@@ -2,15 +2,15 @@
 
 The standard library's parser streams a page's events. Each block of text becomes a line with
 the ratio of its characters to its tags. The ratios are smoothed with a Gaussian, and a
-threshold between their two clusters marks lines of running text. Where most of that text
-lies is the content region; all its blocks are kept, short ones too, but for parts that
-markup names as menus, forms, notices and the like.
+threshold between their two clusters marks lines of running text. The content region is what
+markup names as the article or, without that, the smallest element with all running text. All
+its blocks are kept, short ones too, but for parts that markup names as menus, forms, notices
+and the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -29,6 +29,7 @@ HOLDERS = frozenset("article blockquote body center details div dl fieldset figu
                     "section table tbody td th tr ul".split())
 # Elements that end the block before them.
 BLOCKS = HOLDERS | frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
+ARTICLES = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Words in a class, id or role that name a part outside the article.
 OUTSIDE = frozenset("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
@@ -49,6 +50,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool]] = []   # tag, and whether its text is skipped
         self.holders: list[int] = []
         self.names: dict[int, str] = {0: "page"}
+        self.titles: list[tuple[int, ...]] = []   # holders around each h1
         self.skipping = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -61,7 +63,7 @@ class _Lines(HTMLParser):
         self.parts = []
 
     def _outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED or (tag == "header" and "article" not in self.names.values()):
+        if tag in SKIPPED or (tag == "header" and ARTICLES.isdisjoint(self.names[h] for h in self.holders)):
             return True
         given = dict(attrs)
         if "hidden" in given or (given.get("aria-hidden") or "").lower() == "true":
@@ -78,6 +80,8 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         skipped = self._outside(tag, attrs)
+        if tag == "h1" and not (skipped or self.skipping):
+            self.titles.append((0, *self.holders))
         if skipped or tag in HOLDERS:
             self.open.append((tag, skipped))
             self.skipping += skipped
@@ -134,16 +138,13 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    named = {h for h, tag in parser.names.items() if tag in ("article", "main")}
-    if inside := [line for line in lines if not named.isdisjoint(line[2])]:
-        lines = inside
+    named = {h for h, tag in parser.names.items() if tag in ARTICLES}
+    if inside := [text for text, _, holders in lines if not named.isdisjoint(holders)]:
+        return "\n".join(inside)
     ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    held: dict[int, int] = defaultdict(int)
-    for (text, _, holders), dense in zip(lines, _dense_lines(ratios)):
-        for holder in holders if dense else ():
-            held[holder] += len(text)
-    # the innermost element with nearly all of the running text
-    region = max((h for h, n in held.items() if n >= 0.9 * held[0]), default=0)
+    running = [set(holders) for (_, _, holders), dense in zip(lines, _dense_lines(ratios)) if dense]
+    # the title counts as running text, however short it is
+    region = max(set.intersection(*running, *(set(h) for h in parser.titles)))
     return "\n".join(text for text, _, holders in lines if region in holders)
 
 

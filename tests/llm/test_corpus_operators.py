@@ -160,6 +160,18 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("inner", ["div", "section", "blockquote", "table"])
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_main_text_keeps_blocks_around_a_nested_part(outer, inner):
+    long = "A long paragraph that holds nearly all of the words on this page. " * 8
+    cell = f"<tr><td>{long}</td></tr>" * 3 if inner == "table" else f"<p>{long}</p>" * 3
+    page = (f"<body><div><a href=x>Home</a></div><{outer}><header><h1>Title</h1></header><p>Lead.</p>"
+            f"<{inner}>{cell}</{inner}><p>The end.</p></{outer}></body>")
+    if outer == "div":
+        page = page.replace("<header>", "").replace("</header>", "")
+    assert html_text.main_text(page) == "\n".join(["Title", "Lead.", *[long.strip()] * 3, "The end."])
+
+
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
     rng = np.random.default_rng(2)

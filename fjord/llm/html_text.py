@@ -5,12 +5,13 @@ the ratio of its characters to its tags. The ratios are smoothed with a Gaussian
 threshold between their two clusters marks lines of running text. The content region is what
 markup names as the article or, without that, the smallest element with all running text. All
 its blocks are kept, short ones too, but for parts that markup names as menus, forms, notices
-and the like.
+and the like. An element of such a name that holds most of the article is a wrapper, not a part.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 from fjord.llm.frames import text_slices
 
 # Elements whose text never belongs to an article.
-SKIPPED = frozenset("aside button dialog footer form head iframe nav noscript object script select style "
+SKIPPED = frozenset("aside button dialog footer iframe nav noscript object script select style "
                     "svg template textarea title".split())
 # Elements that hold blocks; a content region is one of them.
-HOLDERS = frozenset("article blockquote body center details div dl fieldset figure header html main ol "
+HOLDERS = frozenset("article blockquote body center details div dl fieldset figure form header html main ol "
                     "section table tbody td th tr ul".split())
 # Elements that end the block before them.
 BLOCKS = HOLDERS | frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
@@ -36,21 +37,30 @@ OUTSIDE = frozenset("ad ads advert advertisement alert banner breadcrumb breadcr
                     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
                     "navigation newsletter notice notices popup promo related search share sharing sidebar "
                     "signup social sponsor sponsored subscribe toolbar widget".split())
+# Those of them that the wrapper of a whole page is often named for too, as in "has-sidebar".
+LAYOUT = frozenset("banner footer masthead menu nav navbar navigation search sidebar toolbar widget".split())
+# Elements whose end tag may be left out, and the elements whose start ends them.
+ENDED_BY = {"p": BLOCKS | {"aside", "dialog", "footer", "nav"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+            "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
+Line = tuple[str, int, tuple[int, ...]]
+
 
 class _Lines(HTMLParser):
     """Collects blocks as (text, tags, holders around it)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[Line] = []
         self.open: list[tuple[str, bool]] = []   # tag, and whether its text is skipped
         self.holders: list[int] = []
         self.names: dict[int, str] = {0: "page"}
         self.titles: list[tuple[int, ...]] = []   # holders around each h1
+        self.parts_outside: set[int] = set()      # holders that are forms or named in OUTSIDE
+        self.own_texts: set[int] = set()          # those with texts beside the article, like comments
         self.skipping = 0
         self.parts: list[str] = []
         self.tags = 0
@@ -62,14 +72,17 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
-    def _outside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _skipped(self, tag: str, given: dict[str, str | None]) -> bool:
         if tag in SKIPPED or (tag == "header" and ARTICLES.isdisjoint(self.names[h] for h in self.holders)):
             return True
-        given = dict(attrs)
-        if "hidden" in given or (given.get("aria-hidden") or "").lower() == "true":
-            return True
-        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        return tag not in ("html", "body", "article", "main") and not OUTSIDE.isdisjoint(_WORDS.findall(named))
+        return "hidden" in given or (given.get("aria-hidden") or "").lower() == "true"
+
+    def _close(self) -> str:
+        tag, skipped = self.open.pop()
+        self.skipping -= skipped
+        if not skipped:
+            self.holders.pop()
+        return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -79,19 +92,28 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        skipped = self._outside(tag, attrs)
+        while self.open and tag in ENDED_BY.get(self.open[-1][0], ()):
+            self._close()
+        given = dict(attrs)
+        named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
+        outside = OUTSIDE.intersection(_WORDS.findall(named)) if tag not in ("html", "head", "body", *ARTICLES) else ()
+        skipped = self._skipped(tag, given) or (bool(outside) and tag not in HOLDERS)
+        if not (skipped or self.skipping) and (
+                tag in ("h1", "main") or (tag == "article" and not self.titles and ARTICLES.isdisjoint(self.names.values()))):
+            self.own_texts.difference_update(self.holders)
         if tag == "h1" and not (skipped or self.skipping):
             self.titles.append((0, *self.holders))
-        if skipped or tag in HOLDERS:
+        if skipped or tag in HOLDERS or (self.skipping and self.open[-1][0] == tag):
             self.open.append((tag, skipped))
             self.skipping += skipped
             if not skipped:
-                self.holders.append(len(self.names))
-                self.names[len(self.names)] = tag
-        elif self.skipping and self.open[-1][0] == tag:
-            self.open.append((tag, False))
-            self.holders.append(len(self.names))
-            self.names[len(self.names)] = tag
+                holder = len(self.names)
+                self.holders.append(holder)
+                self.names[holder] = tag
+                if outside or tag == "form":
+                    self.parts_outside.add(holder)
+                if not LAYOUT.issuperset(outside):
+                    self.own_texts.add(holder)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -104,12 +126,8 @@ class _Lines(HTMLParser):
         if tag in BLOCKS or tag in SKIPPED:
             self.end_block()
         if tag in (t for t, _ in self.open):
-            closed = ""
-            while closed != tag:
-                closed, skipped = self.open.pop()
-                self.skipping -= skipped
-                if not skipped:
-                    self.holders.pop()
+            while self._close() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
@@ -129,22 +147,51 @@ def _dense_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
+def _running(lines: list[Line]) -> list[Line]:
+    """The lines of running text."""
+    dense = _dense_lines(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
+    return [line for line, is_dense in zip(lines, dense) if is_dense]
+
+
+def _length(lines: list[Line]) -> int:
+    return sum(len(text) for text, _, _ in lines)
+
+
+def _wrappers(page: _Lines, articles: set[int]) -> set[int]:
+    """Elements that look like a part outside the article, but hold most of it."""
+    lines = [line for line in page.lines if page.own_texts.isdisjoint(line[2])] or page.lines
+    running = _running(lines)
+    article = [line for line in lines if not articles.isdisjoint(line[2])]
+    # a few teasers in a side column can be marked as articles where the text itself is not
+    if not article or 5 * _length(article) < _length([line for line in running if articles.isdisjoint(line[2])]):
+        article = running
+    held: Counter[int] = Counter()
+    for text, _, holders in article:
+        for holder in page.parts_outside.intersection(holders):
+            held[holder] += len(text)
+    most = _length(article) / 2
+    return {h for h, n in held.items() if n > most}
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by line breaks; empty if it has none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
+    articles = {h for h, tag in parser.names.items() if tag in ARTICLES}
     lines = parser.lines
+    outside = parser.parts_outside
+    if lines and outside:
+        outside = outside - _wrappers(parser, articles)
+        lines = [line for line in lines if outside.isdisjoint(line[2])]
     if not lines:
         return ""
-    named = {h for h, tag in parser.names.items() if tag in ARTICLES}
-    if inside := [text for text, _, holders in lines if not named.isdisjoint(holders)]:
+    if inside := [text for text, _, holders in lines if not articles.isdisjoint(holders)]:
         return "\n".join(inside)
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
-    running = [set(holders) for (_, _, holders), dense in zip(lines, _dense_lines(ratios)) if dense]
     # the title counts as running text, however short it is
-    region = max(set.intersection(*running, *(set(h) for h in parser.titles)))
+    titles = [h for h in parser.titles if outside.isdisjoint(h)]
+    region = max(set.intersection(*(set(h) for _, _, h in _running(lines)), *map(set, titles)))
     return "\n".join(text for text, _, holders in lines if region in holders)
 
 

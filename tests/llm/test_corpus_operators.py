@@ -172,6 +172,29 @@ def test_main_text_keeps_blocks_around_a_nested_part(outer, inner):
     assert html_text.main_text(page) == "\n".join(["Title", "Lead.", *[long.strip()] * 3, "The end."])
 
 
+STORY = "<h1>Title</h1><p>A paragraph of the article, with a number of plain words in it.</p><p>The end.</p>"
+STORY_TEXT = "Title\nA paragraph of the article, with a number of plain words in it.\nThe end."
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<head><title>t</title><meta charset=utf-8><body>", ""), ("<head><title>t</title>", ""),
+    ("<body><form id=f>", "</form>"), ("<body><div class='content-sidebar-wrap'>", "</div>"),
+    ("<body><p>Motto</p><div class='has-sidebar'>", "<div class=sidebar><p>Other news</p></div></div>"),
+    ("<body><div class='comments-open'>", "</div>"), ("<p class=notice>We moved.", "<ul><li class=menu>Home</ul>"),
+    ("<form><div class='no-sidebar'>", "<div id=comments><article><p>" + "I liked it a lot. " * 30 + "</article></div></div></form>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_inside_wrappers(start, end, tag):
+    found = html_text.main_text(f"<html>{start}<{tag}>{STORY}</{tag}>{end}")
+    assert found == STORY_TEXT
+
+
+def test_main_text_leaves_out_long_parts():
+    comments = "<div id=comments>" + "<article><p>A long comment on the article above.</p></article>" * 20 + "</div>"
+    teasers = "<div class=sidebar><article><p>Other news</p></article></div>"
+    assert html_text.main_text(f"<main><article>{STORY}</article>{comments}</main>{teasers}") == STORY_TEXT
+    assert html_text.main_text(f"{teasers}<div>{STORY}</div>{comments}") == STORY_TEXT
+
+
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
     rng = np.random.default_rng(2)

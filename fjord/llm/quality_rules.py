@@ -19,8 +19,6 @@ SMOOTHING = 10.0
 # Least score of a kept document. Ordinary text lies near 0, text unlike the trusted
 # documents well below.
 THRESHOLD = -0.1
-# Trusted documents that the target model is counted from.
-MAX_TRUSTED = 10_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -93,9 +91,8 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     """One row, ``weights``: for each bucket, the logarithm of its count in the documents whose
     ids ``trusted`` lists over the count expected from its share in all documents. Without
     trusted documents, zeros."""
-    ids = (trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
-           .orderBy(F.xxhash64("_trusted"), "_trusted").limit(MAX_TRUSTED))
-    flagged = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_trusted"), "left")
+    ids = trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
+    flagged = docs.select(id_col, text_col).join(ids, F.col(id_col) == F.col("_trusted"), "left")
     counts = (_with_word_hashes(flagged.select("_trusted", text_col), text_col)
               .select(F.col("_trusted").isNotNull().cast("long").alias("target"),
                       F.explode(_features(F.col("_hashes"))).alias("id"))

@@ -195,6 +195,11 @@ def test_main_text_leaves_out_long_parts():
     assert html_text.main_text(f"{teasers}<div>{STORY}</div>{comments}") == STORY_TEXT
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(10_100).selectExpr("id as doc_id", "concat('w', id) as text")
+    assert set(quality_rules.ratio_weights(docs, docs.select("doc_id")).first().weights) == {0.0}
+
+
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
     rng = np.random.default_rng(2)

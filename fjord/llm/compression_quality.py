@@ -22,6 +22,8 @@ from fjord.llm.samples import labelled
 
 BLOCK = 2048
 DICTIONARY_BYTES = 256 << 10
+# Bytes of one passage in a dictionary.
+PASSAGE = 256
 LEVEL = 3
 # Labelled documents of each class: half of them for a dictionary, half for the curve.
 PER_CLASS = 1_500
@@ -59,20 +61,23 @@ class SizeDifference:
         data = (text or "").encode("utf-8", "surrogatepass")
         if not data:
             return 0.0
-        blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
-        good, bad = (sum(len(c.compress(b)) for b in blocks) for c in self.compressors)
+        good, bad = (sum(len(c.compress(b)) for b in _blocks(data)) for c in self.compressors)
         return (bad - good) / len(data)
 
 
+def _blocks(data: bytes) -> list[bytes]:
+    return [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
+
+
 def _dictionary(texts: list[str]) -> bytes:
-    """An even share of every text, up to the dictionary's size."""
-    share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    parts = []
-    for text in texts:
-        data = text.encode("utf-8", "surrogatepass")
-        middle = max(0, len(data) - share) // 2
-        parts.append(data[middle:middle + share])
-    return b"\n".join(parts)[:DICTIONARY_BYTES] or b"\n" * 8
+    """The whole texts if they fit, else the passages that recur most in all their blocks. Texts
+    with few of those leave room, which an even share of every block fills."""
+    blocks = [b for text in texts for b in _blocks(text.encode("utf-8", "surrogatepass"))]
+    if sum(map(len, blocks)) <= DICTIONARY_BYTES:
+        return b"".join(blocks) or b"\n" * 8
+    common = zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=PASSAGE, d=8).as_bytes()
+    share = -(-(DICTIONARY_BYTES - len(common)) // len(blocks))
+    return b"".join(b[:share] for b in blocks)[:DICTIONARY_BYTES - len(common)] + common
 
 
 def _curve(x: np.ndarray, good: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

@@ -200,6 +200,16 @@ def test_every_trusted_document_counts(spark):
     assert set(quality_rules.ratio_weights(docs, docs.select("doc_id")).first().weights) == {0.0}
 
 
+def test_quality_dictionary_learns_from_whole_texts():
+    rng = np.random.default_rng(4)
+    mark = "a passage that only the beginning of these long texts has in common, word for word"
+    texts = [f"{mark} {' '.join(map(str, rng.integers(1 << 40, size=2000)))}" for _ in range(40)]
+    assert mark.encode() in compression_quality._dictionary(texts)
+    assert compression_quality._dictionary(["short", "texts"]) == b"shorttexts"
+    for texts in (["x" * 1_000_000], ["same words " * 50] * 1000, ["ab"] * 200_000):
+        assert len(compression_quality._dictionary(texts)) <= compression_quality.DICTIONARY_BYTES
+
+
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
     rng = np.random.default_rng(2)

@@ -21,9 +21,9 @@ def merge_review_batches(spark: SparkSession, data_dir: str, table_dir: str | No
     table keyed by review_id holding each review's latest parsed version; returns the table.
 
     ``table_dir`` is where the table lives (by default a new folder). A later call with the
-    same folder and ``days_per_batch`` goes on with the batches not committed yet. A batch
-    is committed once, so call it when its days are complete. ``at_most`` limits how many
-    batches one call merges.
+    same folder and ``days_per_batch`` goes on with the batches not committed yet, and adds
+    records that committed ones have gained. ``at_most`` limits how many batches one call
+    merges.
     """
     out = run_dir(spark, "merge_review_batches")
     records = load(spark, data_dir, "review_records")

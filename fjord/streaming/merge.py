@@ -3,8 +3,8 @@
 The table is a folder of changes: each batch (``days_per_batch`` UTC days of
 ``received_at``) commits the latest record of every review that it touches, in a folder of
 its own. Reading the table takes, per review_id, the record with the greatest
-(received_at, record_id) over all commits. So a batch costs what its own records cost,
-however large the table is, and applying a batch again changes nothing.
+(received_at, record_id) over all commits. So applying a batch again changes nothing, and
+records that reach a committed batch later are added to its folder.
 """
 
 from __future__ import annotations
@@ -35,13 +35,17 @@ def latest(parsed: DataFrame) -> DataFrame:
 
 
 def stage(records: DataFrame, staging_dir: str, days_per_batch: int = 1,
-          done: list[int] | None = None) -> list[int]:
-    """Write the records of all batches but those in ``done``, one folder a batch; returns
-    their numbers. A large batch is spread over several tasks and files."""
-    numbered = records.withColumn("batch", F.floor(utc_day() / F.lit(days_per_batch)).cast("bigint"))
+          committed: DataFrame | None = None) -> list[int]:
+    """Write the records that ``committed`` lacks, one folder a batch; returns the batches'
+    numbers. A record counts as committed if its batch holds it or a later one of its review.
+    A large batch is spread over several tasks and files."""
+    batch, version = F.floor(utc_day() / F.lit(days_per_batch)).cast("bigint"), F.struct("received_at", "record_id")
+    numbered = records.withColumn("batch", batch)
     numbered = numbered.where(F.col("review_id").isNotNull() & F.col("batch").isNotNull())
-    if done:
-        numbered = numbered.where(~F.col("batch").isin(done))
+    if committed is not None:
+        held = committed.groupBy("review_id", batch.alias("batch")).agg(F.max(version).alias("held"))
+        numbered = (numbered.join(held, ["review_id", "batch"], "left")
+                    .where(F.col("held").isNull() | (version > F.col("held"))).select(*numbered.columns))
     (numbered.repartitionByRange("received_at", "record_id").sortWithinPartitions("batch")
      .write.partitionBy("batch").parquet(staging_dir))
     staged = records.sparkSession.read.schema(numbered.schema).parquet(staging_dir)
@@ -49,17 +53,17 @@ def stage(records: DataFrame, staging_dir: str, days_per_batch: int = 1,
 
 
 def apply_batch(parsed: DataFrame, table_dir: str, batch: int) -> None:
-    """Commit the parsed records of one batch to the table."""
-    latest(parsed).write.mode("overwrite").parquet(models.step_path(table_dir, "batch", batch))
+    """Commit the parsed records of one batch to the table, beside those it holds already."""
+    latest(parsed).write.mode("append").parquet(models.step_path(table_dir, "batch", batch))
 
 
 def apply_batches(records: DataFrame, staging_dir: str, table_dir: str, days_per_batch: int = 1,
                   at_most: int | None = None) -> None:
-    """Merge the batches of ``records`` that ``table_dir`` does not hold yet, oldest first;
-    ``at_most`` so many in this call. Records are parsed once and staged in ``staging_dir``."""
+    """Merge the batches of ``records`` that are new to ``table_dir`` or have gained records,
+    oldest first; ``at_most`` so many in this call. Records are parsed once and staged in ``staging_dir``."""
     spark, parsed = records.sparkSession, parse_reviews(records)
     schema = parsed.schema
-    waiting = stage(parsed, staging_dir, days_per_batch, models.saved_steps(spark, table_dir, "batch"))
+    waiting = stage(parsed, staging_dir, days_per_batch, _commits(records, table_dir))
 
     def apply(batch: int) -> None:
         staged = spark.read.schema(schema).parquet(models.step_path(staging_dir, "batch", batch))
@@ -69,11 +73,16 @@ def apply_batches(records: DataFrame, staging_dir: str, table_dir: str, days_per
         list(pool.map(apply, waiting[:at_most]))
 
 
-def current_table(records: DataFrame, table_dir: str) -> DataFrame:
-    """The keyed table with every committed batch applied. ``records`` gives the columns."""
+def _commits(records: DataFrame, table_dir: str) -> DataFrame | None:
+    """The rows of all commits; None before the first one."""
     spark = records.sparkSession
-    schema = latest(parse_reviews(records)).schema
     commits = [models.step_path(table_dir, "batch", b) for b in models.saved_steps(spark, table_dir, "batch")]
-    if not commits:
-        return spark.createDataFrame([], schema)
-    return latest(spark.read.schema(schema).parquet(*commits))
+    return spark.read.schema(latest(parse_reviews(records)).schema).parquet(*commits) if commits else None
+
+
+def current_table(records: DataFrame, table_dir: str) -> DataFrame:
+    """The keyed table with every committed batch applied. ``records`` gives the columns."""
+    commits = _commits(records, table_dir)
+    if commits is None:
+        return records.sparkSession.createDataFrame([], latest(parse_reviews(records)).schema)
+    return latest(commits)

@@ -41,6 +41,16 @@ def test_merge_stops_resumes_and_reapplies(spark, tables, tmp_path_factory, monk
     assert by_id(merge.current_table(records, table)) == whole
 
 
+def test_merge_adds_late_records_to_a_committed_batch(spark, tables, tmp_path_factory):
+    table, staging = (str(tmp_path_factory.mktemp("late") / name) for name in ("reviews", "staging"))
+    records = load(spark, tables, "review_records")
+    early = records.where(merge.utc_day() % 30 < 5)
+    merge.apply_batches(early, f"{staging}/1", table, 400)
+    merge.apply_batches(records.where(merge.utc_day() % 30 >= 5), f"{staging}/2", table, 400)
+    expected = merge.latest(merge.parse_reviews(records.where("review_id is not null")))
+    assert by_id(merge.current_table(records, table)) == by_id(expected)
+
+
 def test_merge_goes_day_by_day(spark, tables, tmp_path_factory):
     table = str(tmp_path_factory.mktemp("days") / "reviews")
     incremental.merge_review_batches(spark, tables, table, days_per_batch=1, at_most=3)

@@ -112,10 +112,10 @@ def group_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Keys of which two linked sets have one in common at least."""
     size, keys = len(shingles), []
     own = int(math.log(size) / math.log(BAND) + 1e-9)
-    for band in (own, own - 1):
-        # the larger of two sets may lie in the next band
-        if band < 0 or (band < own and similarity.part * size > similarity.whole * BAND ** own):
-            continue
+    for band in range(own, -1, -1):
+        # the smaller of two sets may lie in any band down to the least size that links
+        if band < own and similarity.part * size > similarity.whole * BAND ** (band + 1):
+            break
         groups, spare = similarity.groups(band)
         group = (shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))

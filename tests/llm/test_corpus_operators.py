@@ -210,6 +210,15 @@ def test_quality_dictionary_learns_from_whole_texts():
         assert len(compression_quality._dictionary(texts)) <= compression_quality.DICTIONARY_BYTES
 
 
+@pytest.mark.parametrize("part", [20, 40, 60, 66, 85])
+def test_linked_sets_share_a_key(part):
+    rng, similarity = np.random.default_rng(5), shingle_join.Similarity(part=part)
+    for size in range(1, 120):
+        large = np.unique(rng.integers(1 << 63, size=size, dtype=np.uint64))
+        small = np.sort(rng.permutation(large)[:-(-part * size // 100)])
+        assert len(np.intersect1d(*(shingle_join.group_keys(s, similarity) for s in (large, small))))
+
+
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 7)
     rng = np.random.default_rng(2)

@@ -119,8 +119,11 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     labels = np.array([languages.index(x) for x in table["lang"].to_pylist()])
     at = [x.values.to_numpy() for x in table["at"]]
     value = [x.values.to_numpy().astype(float) for x in table["value"]]
-    back = np.arange(len(labels)) % 5 == 0
-    fitted = np.flatnonzero(~back) if len(labels) > 5 else np.arange(len(labels))
+    # every fifth example of each language is held back, so a language with fewer keeps all
+    back = np.zeros(len(labels), bool)
+    for label in range(len(languages)):
+        back[np.flatnonzero(labels == label)[4::5]] = True
+    fitted = np.flatnonzero(~back)
     weights = fit_ftrl([at[i] for i in fitted], [value[i] for i in fitted], labels[fitted], BUCKETS,
                        len(languages), rate=2.0, l1=0.01, l2=0.01, epochs=3)
     scores = np.array([value[i] @ weights[at[i]] for i in np.flatnonzero(back)])

@@ -210,6 +210,12 @@ def test_quality_dictionary_learns_from_whole_texts():
         assert len(compression_quality._dictionary(texts)) <= compression_quality.DICTIONARY_BYTES
 
 
+def test_rare_language_is_learned(spark):
+    rows = [(0, "ελληνικά γράμματα και λέξεις", "el")] + [(i, f"plain english words number {i}", "en") for i in range(1, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    assert language.fit_languages(docs).predict("γράμματα και λέξεις")[0] == "el"
+
+
 @pytest.mark.parametrize("part", [20, 40, 60, 66, 85])
 def test_linked_sets_share_a_key(part):
     rng, similarity = np.random.default_rng(5), shingle_join.Similarity(part=part)

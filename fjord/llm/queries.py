@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fjord.llm import (compression_quality, decontamination, html_text, language, packing, quality_rules,
-                       secrets, shingle_join, token_files, toxicity)
+from fjord.llm import (compression_quality, decontamination, filter_audit, html_text, language, packing, quality_rules,
+                       repeats, secrets, shingle_join, sphere_clustering, token_files, toxicity)
 from fjord.llm.frames import new_folder
 from fjord.sources.tables import load
 
@@ -113,3 +113,34 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return shingle_join.similar_documents(load(spark, data_dir, "documents"),
                                           shingle_join.Similarity(words=4, part=85))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, and what it costs in good and toxic
+    documents, in all 120 orders."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    losses = {f"{name}_lost": labels.where(f"{label} = 1").select(F.col("doc_id").alias("id"))
+              for name, label in (("good", "quality"), ("toxic", "toxic"))}
+    return filter_audit.audit_filters(docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part")),
+                                      filter_audit.failing_documents(docs), losses)
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 13 words that an earlier one has too."""
+    return repeats.remove_repeats(load(spark, data_dir, "documents"), length=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors of 64 components in 16 clusters after three rounds, with each cluster's inertia."""
+    vectors = sphere_clustering.grid_vectors(load(spark, data_dir, "embeddings"), width=64, scale=64)
+    members, centroids = sphere_clustering.cluster_vectors(
+        vectors, sphere_clustering.first_centroids(vectors, 16), rounds=3)
+    inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
+    centroid = [",".join(map(str, c)) for c in centroids.tolist()]
+    by_cluster = F.array(*[F.struct(F.lit(inertia.get(i, 0)).cast("long").alias("inertia"), F.lit(c).alias("centroid"))
+                           for i, c in enumerate(centroid)])
+    own = F.get(by_cluster, F.col("cluster"))
+    return members.select("vec_id", "cluster", "distance", own["inertia"].alias("cluster_inertia"),
+                          F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+                          F.sha2(own["centroid"], 256).alias("centroid_sha256"))

@@ -36,8 +36,8 @@ _LABELS = "point_id long, cluster int, distance double"
 _PARTIALS = "cluster int, n long, sums array<double>, cost double"
 
 
-def _nearest(batch: pa.RecordBatch, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(features matrix, nearest index, squared distance) of one Arrow batch."""
+def _distances(batch: pa.RecordBatch, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features matrix, nearest index, squared distances to all centers) of one Arrow batch."""
     width = centers.shape[1]
     x = batch.column("features").flatten().to_numpy(zero_copy_only=False)
     x = x.astype(np.float64).reshape(-1, width)
@@ -46,7 +46,12 @@ def _nearest(batch: pa.RecordBatch, centers: np.ndarray) -> tuple[np.ndarray, np
     dist = sq[:, :, 0].copy()
     for i in range(1, width):
         dist += sq[:, :, i]
-    best = dist.argmin(axis=1)
+    return x, dist.argmin(axis=1), dist
+
+
+def _nearest(batch: pa.RecordBatch, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features matrix, nearest index, squared distance) of one Arrow batch."""
+    x, best, dist = _distances(batch, centers)
     return x, best, dist[np.arange(len(best)), best]
 
 
@@ -149,7 +154,7 @@ def fit(spark: SparkSession, points: DataFrame, centers, rounds: int = ROUNDS,
     """Run rounds ``start_round + 1 .. rounds`` from ``centers``. The model after each
     round is saved to ``model_dir`` (if given). ``history`` collects
     (round, k, cost-of-the-model-before-the-round). Returns the final model."""
-    width = width or len(centers[0])
+    width = width or (len(centers[0]) if centers else 0)
     counts = None
     writer = models.StepWriter(model_dir, "round")
     try:
@@ -157,7 +162,8 @@ def fit(spark: SparkSession, points: DataFrame, centers, rounds: int = ROUNDS,
             writer.save(model_frame(spark, centers, None), 0)
         for r in range(start_round + 1, rounds + 1):
             before = len(centers)
-            centers, counts, cost = update(round_stats(points, centers, width))
+            # without points all clusters are empty, and none is left
+            centers, counts, cost = update(round_stats(points, centers, width) if centers else [])
             if history is not None:
                 history.append((r - 1, before, cost))
             writer.save(model_frame(spark, centers, counts), r)
@@ -168,6 +174,62 @@ def fit(spark: SparkSession, points: DataFrame, centers, rounds: int = ROUNDS,
     return model_frame(spark, centers, counts)
 
 
+_SEVERAL = "model int, cluster int, n long, sums array<double>, cost double, silhouette double"
+
+
+def _several_pass(points: DataFrame, models_: dict[int, list]) -> DataFrame:
+    """One pass over ``points`` for several models at once: per model and cluster its points, their sums
+    and squared distances, and the sum of 1 - (nearest / second-nearest distance)."""
+    centers = {k: np.asarray(c, dtype=np.float64) for k, c in models_.items() if len(c)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: dict[int, list] = {k: [np.zeros(len(c), np.int64), np.zeros(c.shape), np.zeros(len(c)), np.zeros(len(c))]
+                                 for k, c in centers.items()}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            for k, c in centers.items():
+                x, best, dist = _distances(batch, c)
+                near = dist[np.arange(len(best)), best]
+                n, sums, cost, apart = rows[k]
+                n += np.bincount(best, minlength=len(c))
+                cost += np.bincount(best, weights=near, minlength=len(c))
+                for i in range(x.shape[1]):
+                    sums[:, i] += np.bincount(best, weights=x[:, i], minlength=len(c))
+                if len(c) > 1:
+                    second = np.partition(dist, 1, axis=1)[:, 1]
+                    ratio = np.sqrt(np.divide(near, second, out=np.ones_like(near), where=second > 0))
+                    apart += np.bincount(best, weights=1 - ratio, minlength=len(c))
+        out = [(k, j, int(n[j]), sums[j].tolist(), float(cost[j]), float(apart[j]))
+               for k, (n, sums, cost, apart) in rows.items() for j in np.nonzero(n)[0].tolist()]
+        fields = ["model", "cluster", "n", "sums", "cost", "silhouette"]
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(fields, r)) for r in out],
+            schema=pa.schema([("model", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
+                              ("sums", pa.list_(pa.float64())), ("cost", pa.float64()), ("silhouette", pa.float64())]))
+
+    width = max((c.shape[1] for c in centers.values()), default=0)
+    return (points.select("features").mapInArrow(run, _SEVERAL).groupBy("model", "cluster")
+            .agg(F.sum("n").alias("n"), F.array(*[F.sum(F.col("sums").getItem(i)) for i in range(width)]).alias("sums"),
+                 F.sum("cost").alias("cost"), F.sum("silhouette").alias("silhouette")))
+
+
+def compare(points: DataFrame, starts: dict[int, list], rounds: int = ROUNDS) -> list[tuple]:
+    """Fit one model for each of ``starts`` (k: first centers), all in the same pass a round. Returns (k,
+    clusters left, cost, silhouette) of the final models; silhouette is the mean of 1 - a / b, with a and
+    b the distances to the nearest and second-nearest center, None with fewer than two centers."""
+    for _ in range(rounds):
+        stats = _several_pass(points, starts).collect()
+        starts = {k: update([r for r in stats if r["model"] == k])[0] for k in starts}
+    stats, out = _several_pass(points, starts).collect(), []
+    for k, centers in starts.items():
+        own = [r for r in stats if r["model"] == k]
+        n = sum(r["n"] for r in own)
+        out.append((k, len(centers), float(sum(r["cost"] for r in own)),
+                    sum(r["silhouette"] for r in own) / n if n and len(centers) > 1 else None))
+    return out
+
+
 def resume(spark: SparkSession, points: DataFrame, model_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Finish a stopped fit from the last completely saved round of ``model_dir``."""
     last = models.last_step(spark, model_dir, "round")

@@ -129,6 +129,40 @@ def resume(spark: SparkSession, arranged: DataFrame, model_dir: str, width: int,
     return fit(spark, arranged, theta, epochs=epochs, rate=rate, model_dir=model_dir, start_epoch=last)
 
 
+_EPOCH_MEASURES = "epoch int, n long, loss double, right long"
+
+
+def measure_epochs(points: DataFrame, weights: dict[int, Sequence[float]]) -> DataFrame:
+    """(epoch, rows, log_loss, accuracy) of each epoch's weights over the ``points`` (features, label)
+    labelled 0 or 1, all in one pass. The loss is worked out from θ·x, so it stays finite where the
+    probability rounds to 0 or 1. Without such rows, both measures are NULL."""
+    epochs, theta = list(weights), np.array(list(weights.values()), dtype=np.float64)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, loss, right = 0, np.zeros(len(epochs)), np.zeros(len(epochs), np.int64)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            y = batch.column("label").to_numpy(zero_copy_only=False)[:, None]
+            x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, theta.shape[1])
+            z = x @ theta.T
+            with np.errstate(over="ignore"):
+                positive = 1.0 / (1.0 + np.exp(-z)) > 0.5
+            n += len(y)
+            loss += np.logaddexp(0.0, np.where(y == 1, -z, z)).sum(axis=0)
+            right += (positive == (y == 1)).sum(axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(epochs, pa.int32()), pa.array([n] * len(epochs), pa.int64()), pa.array(loss), pa.array(right)],
+            names=["epoch", "n", "loss", "right"])
+
+    sums = (points.where("label IN (0, 1)").select("features", "label").mapInArrow(measure, _EPOCH_MEASURES)
+            .groupBy("epoch").agg(F.sum("n").alias("rows"), F.sum("loss").alias("loss"), F.sum("right").alias("right")))
+    rows = F.nullif(F.col("rows"), F.lit(0))
+    every = points.sparkSession.createDataFrame([(e,) for e in epochs], "epoch int")
+    return every.join(sums, "epoch", "left").na.fill(0, ["rows"]).select(
+        "epoch", "rows", (F.col("loss") / rows).alias("log_loss"), (F.col("right") / rows).alias("accuracy"))
+
+
 def probability(features: Column, theta: Sequence[float]) -> Column:
     """σ(θ·x) with no intercept."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-dot(features, theta)))

@@ -146,6 +146,16 @@ def logistic_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion(align(_validation(points), predictions))
 
 
+def logistic_epoch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training log-loss and accuracy of the weights saved after each epoch, the zero start included,
+    to see the fit converge."""
+    out = run_dir(spark, "logistic_epoch_report")
+    points, _ = _fit_logistic(spark, data_dir, "logistic_epoch_report", out=out)
+    saved = {e: LR.load_weights(models.load_step(spark, f"{out}/weights", "epoch", e), WIDTH)
+             for e in models.saved_steps(spark, f"{out}/weights", "epoch")}
+    return LR.measure_epochs(_train(points), saved)
+
+
 def logistic_fit_random_start(spark: SparkSession, data_dir: str,
                               seed: int = RANDOM_START_SEED) -> DataFrame:
     """Logistic regression from a random start: weights drawn uniformly from [0, 1),

@@ -6,26 +6,40 @@ of the fixed rounds is a narrow columnar scan plus one map-side-combined aggrega
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjord.operators import clustering as KM
 from fjord.session import run_dir
 from fjord.sources import models
-from fjord.sources.points import WIDTH, line_audit, parse_labeled_points, parse_points
+from fjord.sources.points import WIDTH, line_audit, parse_labeled_points, parse_points, split_vector_lines
 from fjord.sources.tables import load
+from fjord.sources.text_files import numbered_lines
 
 RANDOM_START_SEED = 2020
 
 
-def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid unlabelled vector lines as (point_id, features)."""
-    return parse_points(load(spark, data_dir, "points"), WIDTH)
+def _report_rejected(raw: DataFrame, out: str, labelled: bool) -> None:
+    """Save (point_id, reason) of the lines that are not vectors."""
+    split_vector_lines(raw.select("point_id", "line"), WIDTH, labelled)[1].write.parquet(f"{out}/rejected")
+
 
+def read_points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Valid unlabelled vector lines as (point_id, features). The other lines are saved with their
+    reasons below ``out``/rejected."""
+    raw = load(spark, data_dir, "points")
+    _report_rejected(raw, out or run_dir(spark, "read_points"), labelled=False)
+    return parse_points(raw, WIDTH)
 
-def read_labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid labelled vector lines as (point_id, split, features, label)."""
-    return parse_labeled_points(load(spark, data_dir, "labeled_points"), WIDTH)
+
+def read_labeled_points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Valid labelled vector lines as (point_id, split, features, label). The other lines are saved
+    with their reasons below ``out``/rejected."""
+    raw = load(spark, data_dir, "labeled_points")
+    _report_rejected(raw, out or run_dir(spark, "read_labeled_points"), labelled=True)
+    return parse_labeled_points(raw, WIDTH)
 
 
 def point_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,16 +47,31 @@ def point_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_audit(load(spark, data_dir, "points"), load(spark, data_dir, "labeled_points"), WIDTH)
 
 
+def read_vector_lines(spark: SparkSession, files: dict[str, bool], folder: str, out: str | None = None) -> DataFrame:
+    """(source, line_number, features, label) for every valid vector line of the text ``files`` in
+    ``folder``: each file's name, and whether its lines end in a label. Files without keys are matched
+    with their predictions by line number. Invalid lines are saved below ``out``/rejected as (source,
+    line_number, reason)."""
+    out = out or run_dir(spark, "read_vector_lines")
+    vectors = []
+    for name, labelled in files.items():
+        lines = numbered_lines(spark, f"{folder}/{name}").select(F.lit(name).alias("source"), "line_number", "line")
+        valid, rejected = split_vector_lines(lines, WIDTH, labelled)
+        rejected.write.mode("append").parquet(f"{out}/rejected")
+        vectors.append(valid)
+    return reduce(DataFrame.unionByName, vectors)
+
+
 def saved_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Valid points, parsed once and saved below ``out``."""
     path = f"{out}/points"
-    read_points(spark, data_dir).write.mode("overwrite").parquet(path)
+    parse_points(load(spark, data_dir, "points"), WIDTH).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid point's nearest starting centroid and squared distance."""
-    points = read_points(spark, data_dir)
+    points = parse_points(load(spark, data_dir, "points"), WIDTH)
     return KM.assign(points, KM.first_centers(points, KM.K))
 
 
@@ -117,6 +146,15 @@ def kmeans_fit_random_start(spark: SparkSession, data_dir: str,
     return KM.assign(points, centers).select("point_id", "cluster")
 
 
+def kmeans_compare_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (5, 10, 15, 20)) -> DataFrame:
+    """Cost and separation of k-means for several k, to choose the number of clusters. All models are
+    fitted together, from the points with the lowest ids."""
+    points = saved_points(spark, data_dir, run_dir(spark, "kmeans_compare_k"))
+    first = KM.first_centers(points, max(ks))
+    return spark.createDataFrame(KM.compare(points, {k: first[:k] for k in ks}),
+                                 "k int, clusters int, cost double, silhouette double")
+
+
 def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the fitted clusters: per final cluster, its points and the mean and
     largest squared distance of its points to the centroid."""

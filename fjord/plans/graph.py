@@ -7,9 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjord.operators import friends
 from fjord.operators import graph as G
 from fjord.session import run_dir
-from fjord.sources import ego
+from fjord.sources import ego, models
 from fjord.sources.tables import load
 
 
@@ -139,6 +140,58 @@ def ego_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         G.audit_edge_symmetry(t["ego_edges"]))
 
 
+# ---- friendships beyond the lists ---------------------------------------------------
+
+LABEL_ROUNDS = 10
+
+
+def _saved_pairs(spark: SparkSession, t, out: str) -> DataFrame:
+    friends.friend_pairs(t["ego_edges"], t["ego_node_flags"]).write.parquet(f"{out}/pairs")
+    return spark.read.parquet(f"{out}/pairs")
+
+
+def suggest_friends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People you may know: for every person, the 10 who share the most friends with them."""
+    t = _tables(spark, data_dir)
+    return friends.suggest_friends(_saved_pairs(spark, t, run_dir(spark, "suggest_friends")), t["ego_node_flags"])
+
+
+def find_communities(spark: SparkSession, data_dir: str, rounds: int = LABEL_ROUNDS) -> DataFrame:
+    """Groups of close friends: everyone starts with a label of their own, and in each round all take
+    the label of most of their friends at once. The labels are saved after every round."""
+    out = run_dir(spark, "find_communities")
+    t = _tables(spark, data_dir)
+    people = G.vertex_ids(t["ego_node_flags"]).select("id")
+    linked = friends.both_ways(_saved_pairs(spark, t, out))
+    labels = linked.select("id", F.col("id").alias("label")).distinct()
+    for number in range(1, rounds + 1):
+        friends.label_round(linked, labels).write.parquet(models.step_path(out, "round", number))
+        labels = models.load_step(spark, out, "round", number)
+    alone = people.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+    return friends.communities(alone)
+
+
+def circle_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the members of each circle have in common, set against their whole network."""
+    t = _tables(spark, data_dir)
+    return friends.circle_traits(ego.read_circles(t["ego_circles"]), t["ego_node_flags"], t["feature_names"])
+
+
+# ---- text files ------------------------------------------------------------------------
+
+
+def load_network_files(spark: SparkSession, folder: str, out: str) -> dict:
+    """The tables that the graph jobs start from, loaded from the text files in ``folder`` and saved
+    below ``out``: ego_edges from ``friends/<ego_id>.edges``, ego_node_flags from
+    ``profiles/<ego_id>.flags`` and feature_names from ``dictionary``."""
+    tables = {"ego_edges": ego.read_friend_files(spark, f"{folder}/friends"),
+              "ego_node_flags": ego.read_profile_files(spark, f"{folder}/profiles"),
+              "feature_names": ego.read_dictionary_file(spark, f"{folder}/dictionary")}
+    for name, table in tables.items():
+        table.write.parquet(f"{out}/{name}.parquet")
+    return {name: load(spark, out, name) for name in tables}
+
+
 # ---- CSV export and load -----------------------------------------------------------
 
 # Circle names are free text: quotes inside them are doubled, and their spaces stay.

@@ -96,3 +96,43 @@ SELECT e.ego_id,
   (SELECT count(*) FROM ({AUDIT_FEATURE_WIDTH_SQL}) a WHERE a.ego_id = e.ego_id)::BIGINT AS bad_width,
   (SELECT count(*) FROM ({AUDIT_EDGE_SYMMETRY_SQL}) s WHERE s.ego_id = e.ego_id)::BIGINT AS asymmetric_pairs
 FROM (SELECT DISTINCT ego_id FROM ego_node_flags) e"""
+
+
+_PAIRS = f"""(
+  SELECT DISTINCT least(from_id, to_id) AS a, greatest(from_id, to_id) AS b FROM ego_edges
+  WHERE from_id <> to_id AND from_id IN (SELECT id FROM {VERTICES}) AND to_id IN (SELECT id FROM {VERTICES}))"""
+
+SUGGEST_FRIENDS_SQL = f"""
+WITH pairs AS {_PAIRS},
+sides AS (SELECT a AS id, b AS friend FROM pairs UNION ALL SELECT b, a FROM pairs),
+common AS (
+  SELECT x.id, y.friend AS suggested_id, count(*)::BIGINT AS common_friends
+  FROM sides x JOIN sides y ON x.friend = y.id AND x.id <> y.friend GROUP BY ALL),
+known AS (
+  SELECT id, friend FROM sides UNION SELECT id, ego_id FROM {VERTICES} UNION SELECT ego_id, id FROM {VERTICES}),
+ranked AS (
+  SELECT id, row_number() OVER (PARTITION BY id ORDER BY common_friends DESC, suggested_id)::INTEGER AS rank,
+         suggested_id, common_friends
+  FROM common WHERE (id, suggested_id) NOT IN (SELECT (id, friend) FROM known))
+SELECT * FROM ranked WHERE rank <= 10"""
+
+CIRCLE_TRAITS_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT node_id, ego_id, name AS attribute, value_id
+  FROM {NODES} n JOIN feature_names f ON coalesce(n.tok[f.pos + 1] <> '0', false)),
+members AS (
+  SELECT DISTINCT ego_id, circle_pos, circle, member
+  FROM (SELECT ego_id, circle_pos, circle, unnest(members) AS member FROM {CIRCLES})
+  WHERE member IN (SELECT id FROM {VERTICES})),
+counted AS (
+  SELECT m.ego_id, circle_pos, circle, attribute, value_id, count(*) AS holders
+  FROM members m JOIN held h ON h.node_id = m.member GROUP BY ALL),
+best AS (
+  SELECT * FROM counted
+  QUALIFY row_number() OVER (PARTITION BY ego_id, circle_pos, attribute ORDER BY holders DESC, value_id) = 1),
+people AS (SELECT ego_id, count(*) AS n FROM {VERTICES} GROUP BY ego_id),
+sizes AS (SELECT ego_id, circle_pos, count(*) AS members FROM members GROUP BY ALL)
+SELECT b.ego_id, b.circle_pos, b.attribute, b.circle, b.value_id, s.members::BIGINT AS members, b.holders::BIGINT AS holders,
+       b.holders / s.members::DOUBLE AS share,
+       (SELECT count(*) FROM held h WHERE h.ego_id = b.ego_id AND h.value_id = b.value_id) / p.n::DOUBLE AS network_share
+FROM best b JOIN sizes s USING (ego_id, circle_pos) LEFT JOIN people p ON p.ego_id = b.ego_id"""

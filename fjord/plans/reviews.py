@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fjord.operators import cleaning as C
+from fjord.operators.history import monthly_ratings, version_history
 from fjord.session import run_dir
 from fjord.sources.reviews import parse_reviews, review_lines, write_review_lines
 from fjord.sources.tables import load
@@ -127,3 +128,15 @@ def quarantine_review_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parsed field: records with text present and records whose text fails."""
     return C.field_audit(raw_reviews(spark, data_dir))
+
+
+def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review over time, saved as a table, so that ratings can be read as they
+    stood on any day."""
+    out = run_dir(spark, "review_history")
+    return _save(version_history(raw_reviews(spark, data_dir), "review_id", "received_at", "record_id"), f"{out}/history")
+
+
+def review_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how the study area's reviews were rated."""
+    return monthly_ratings(C.in_study_area(read_reviews(spark, data_dir)))

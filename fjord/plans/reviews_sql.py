@@ -159,3 +159,28 @@ REVIEW_FIELD_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS field, count({name})::BIGINT AS present, "
     f"count_if({name} IS NOT NULL AND {parse(name)} IS NULL)::BIGINT AS unparsed FROM review_records"
     for name, parse in _AUDITED)
+
+_OTHER_FIELDS = """longitude, latitude, altitude, review_date, temperature, rating, user_id, user_birthday,
+  user_nationality, user_career, user_income"""
+
+REVIEW_HISTORY_SQL = f"""
+WITH steps AS (
+  SELECT *, row({_OTHER_FIELDS}) IS NOT DISTINCT FROM lag(row({_OTHER_FIELDS})) OVER w AS same, row_number() OVER w AS nr
+  FROM review_records WINDOW w AS (PARTITION BY review_id ORDER BY received_at, record_id)),
+numbered AS (
+  SELECT *, count_if(nr = 1 OR NOT same) OVER (PARTITION BY review_id ORDER BY received_at, record_id)::INTEGER AS version
+  FROM steps),
+versions AS (
+  SELECT review_id, version, arg_min(record_id, nr) AS record_id, min(received_at) AS valid_from,
+         count(*)::BIGINT AS deliveries, {_OTHER_FIELDS}
+  FROM numbered GROUP BY ALL)
+SELECT review_id, version, record_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY review_id ORDER BY version) AS valid_to, deliveries, {_OTHER_FIELDS}
+FROM versions"""
+
+REVIEW_MONTHLY_STATS_SQL = f"""
+SELECT date_trunc('month', review_date)::DATE AS month, count(valid)::BIGINT AS valid_ratings, avg(valid) AS mean_rating,
+       min(valid) AS min_rating, max(valid) AS max_rating
+FROM (SELECT review_date, CASE WHEN rating BETWEEN 0 AND 100 THEN rating END AS valid
+      FROM ({READ_REVIEWS_SQL}) WHERE {IN_BOX})
+GROUP BY 1"""

@@ -81,3 +81,13 @@ def line_audit(points: DataFrame, labeled: DataFrame, width: int = WIDTH) -> Dat
     b = labeled.select(F.lit("labeled_points").alias("source"), "point_id",
                        line_issue(F.col("line"), width, labelled=True).alias("reason"))
     return a.unionByName(b).filter(F.col("reason").isNotNull())
+
+
+def split_vector_lines(lines: DataFrame, width: int = WIDTH, labelled: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The vectors of text lines (``line``): all other columns with features and label (NULL if
+    not ``labelled``) for valid lines, and with the reason for the others."""
+    line, rest = F.col("line"), [c for c in lines.columns if c != "line"]
+    issue = line_issue(line, width, labelled)
+    label = _label(line, width) if labelled else F.lit(None).cast("int")
+    return (lines.where(issue.isNull()).select(*rest, features(line, width).alias("features"), label.alias("label")),
+            lines.select(*rest, issue.alias("reason")).where("reason is not null"))

@@ -3,7 +3,7 @@ pipe-delimited output lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fjord.functions.dates import parse_review_date
@@ -76,3 +76,16 @@ def review_lines(clean: DataFrame) -> DataFrame:
 def write_review_lines(lines: DataFrame, path: str) -> None:
     """Write the lines as text files, replacing any earlier output at ``path``."""
     lines.select("line").write.mode("overwrite").text(path)
+
+
+def read_review_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Typed reviews from pipe-delimited text at ``path``, as delivered or as
+    :func:`write_review_lines` writes it: one row per line that isn't empty.
+
+    The 12 fields have fixed places. Every '|' separates, and quotes and backslashes are ordinary
+    characters, so lines are split as text rather than read as CSV. Fields missing at a line's end
+    and empty ones are NULL; fields after the twelfth are ignored."""
+    fields = F.split("value", r"\|", -1)
+    raw = spark.read.text(path).where("value != ''").select(
+        *[F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(REVIEW_FIELDS)])
+    return parse_reviews(raw)

@@ -41,3 +41,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: int = 1,
 
 def _size(batch: pa.RecordBatch, first: int, column: int, rows: int | None = None) -> int:
     return batch.column(column).slice(first, rows).nbytes
+
+
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` (id, text as binary) with compressed texts and their ``size``, to be sent between
+    machines."""
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for rows in text_slices(batches):
+            texts = rows.column(1).to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array([len(t) for t in texts], pa.int64()),
+                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], names=["id", "size", "text"])
+
+    return docs.select("id", "text").mapInArrow(pack, "id long, size long, text binary")
+
+
+def unpacked(text: bytes, size: int) -> bytes:
+    """A text of ``packed_texts``."""
+    return pa.Codec("zstd").decompress(text, size, asbytes=True)

@@ -18,12 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fjord.llm.frames import new_folder, saved, text_slices
-from fjord.llm.word_hashes import sequence_hashes, word_hashes
+from fjord.llm.frames import new_folder, packed_texts, saved, text_slices, unpacked
+from fjord.llm.word_hashes import sequence_hashes, text_hash, word_hashes
 
 # Words of an anchor; passages are longer.
 ANCHOR = 5
@@ -37,12 +36,15 @@ def _passages(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     passages = sequence_hashes(words, length) & ~_ONE
     if not len(passages):
         return passages, passages
-    anchors = sequence_hashes(words, min(ANCHOR, length))
-    return passages, sliding_window_view(anchors, len(anchors) - len(passages) + 1).min(axis=1) & ~_ONE
+    runs = sequence_hashes(words, min(ANCHOR, length))
+    anchors = runs[:len(passages)].copy()
+    for i in range(1, len(runs) - len(passages) + 1):
+        np.minimum(anchors, runs[i:len(passages) + i], out=anchors)
+    return passages, anchors & ~_ONE
 
 
 def _whole(words: np.ndarray) -> np.uint64:
-    return sequence_hashes(words, len(words))[0] | _ONE
+    return text_hash(words) | _ONE
 
 
 def _rows(ids: pa.Array, hashes: list[np.ndarray]) -> pa.RecordBatch:
@@ -78,29 +80,15 @@ def _lists(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.collect_list("hash").alias("hashes"))
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """``docs`` with compressed texts, as they are sent between machines: ``size`` is the length."""
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for rows in text_slices(batches):
-            texts = rows.column(1).to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], names=["id", "size", "text"])
-
-    return docs.select("id", "text").mapInArrow(pack, "id long, size long, text binary")
-
-
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes, np.ndarray]]:
-    codec = pa.Codec("zstd")
     for batch in batches:
         for i, size, text, hashes in zip(*(batch.column(k) for k in range(4))):
             held = hashes.values.to_numpy().view(np.uint64) if hashes.is_valid else np.zeros(0, np.uint64)
-            yield i.as_py(), codec.decompress(text.as_py(), size.as_py(), asbytes=True), held
+            yield i.as_py(), unpacked(text.as_py(), size.as_py()), held
 
 
 def _with_lists(docs: DataFrame, lists: DataFrame, how: str) -> DataFrame:
-    return _packed(docs).join(lists.hint("merge"), "id", how).select("id", "size", "text", "hashes")
+    return packed_texts(docs).join(lists.hint("merge"), "id", how).select("id", "size", "text", "hashes")
 
 
 def _extended(texts: DataFrame, length: int) -> DataFrame:

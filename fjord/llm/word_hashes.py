@@ -63,3 +63,9 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for i in range(length if len(found) else 0):
         found = found * ODD[2] + words[i:len(words) - length + 1 + i]
     return mixed(found)
+
+
+def text_hash(words: np.ndarray) -> np.uint64:
+    """A hash of all ``words`` in their order."""
+    placed = words * _powers(len(words))[0][:len(words)]
+    return mixed(placed.sum(dtype=np.uint64, keepdims=True) + np.uint64(len(words)))[0]

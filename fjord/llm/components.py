@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round ties each id, and all its neighbours, to the smallest of them, until each has
     one tie, to the smallest id of its component; chains shorten by half or more each time. A
-    round is a grouped minimum, combined before the shuffle, so ids with very many links are no
-    burden. Rounds are written to the shared folder.
+    round is a grouped minimum, combined before the shuffle, and a join back. Both sides of the join
+    are saved tables, so that adaptive execution can split ids with very many links.
     """
     spark = links.sparkSession
     folder = new_folder(spark, "components")
@@ -24,12 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         step += 1
         both = edges.select("id", "low").union(edges.select(F.col("low"), F.col("id")))
-        least = both.groupBy("id").agg(F.min("low").alias("low")).select("id", F.least("id", "low").alias("least"))
+        least = saved(both.groupBy("id").agg(F.min("low").alias("low")).select("id", F.least("id", "low").alias("least")),
+                      f"{folder}/{step}-least")
         # larger neighbours go to the smallest neighbour, and so does the id itself
-        tied = (both.where("low > id").join(least, "id").select(F.col("low").alias("id"), F.col("least").alias("low"))
+        tied = (both.where("low > id").join(least.hint("merge"), "id").select(F.col("low").alias("id"), F.col("least").alias("low"))
                 .union(least.select("id", "least")).where("id != low").distinct())
-        lowest = tied.groupBy("id").agg(F.min("low").alias("least"))
-        following = (tied.join(lowest, "id").where("low != least")
+        tied = saved(tied, f"{folder}/{step}-tied")
+        lowest = saved(tied.groupBy("id").agg(F.min("low").alias("least")), f"{folder}/{step}-lowest")
+        following = (tied.join(lowest.hint("merge"), "id").where("low != least")
                      .select(F.col("low").alias("id"), F.col("least").alias("low"))
                      .union(lowest.select("id", "least")).where("id != low").distinct())
         edges = saved(following, f"{folder}/{step}")

@@ -2,19 +2,19 @@
 
 Two sets that are similar enough differ in few shingles. Cut into more groups than that, by
 hash, they agree in one whole group at least. So each set is given a key for every group, and
-only sets with a common key can be similar. Sets that share keys form blocks. In a block,
-each set is a point: how many of its shingles fall into each of 256 hash groups. The points
-are packed into an R-tree. The sum of the smaller counts bounds an overlap from above, for
-a pair of points and for a point and a whole leaf. Pairs that pass are compared exactly, unless
-links already join them.
-
-Sets are never compared one by one across the corpus, and a block of any size is split into
-tiles that fit a task.
+only sets with a common key can be similar. Sets that share keys form blocks. A block is named by
+the least of all keys that its sets have, so close copies of one text, which share many keys, come
+to lie in few blocks; one most of whose sets lie in another is merged into it. In a block, each set is a point: how many of
+its shingles fall into each of 256 hash groups. The points are packed into an R-tree. The sum of
+the smaller counts bounds an overlap from above, for a pair of points and for a point and all
+below a node. Pairs that pass are compared exactly, unless links already join them.
+
+Texts with equal sets are one set everywhere, named by its hash. Sets are never compared one by
+one across the corpus, and a block of any size is split into tiles that fit a task.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -25,15 +25,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fjord.llm.components import connected_components
-from fjord.llm.frames import new_folder, saved, text_slices
+from fjord.llm.frames import new_folder, packed_texts, saved, text_slices, unpacked
+from fjord.llm.word_hashes import ODD, mixed, sequence_hashes, text_hash, word_hashes
 
-# Sets of one size band are cut into the same groups; a band ends at 1.5 times its start.
-BAND = 1.5
+# Sets of one size band are cut into the same groups; a band ends at 1.25 times its start.
+BAND = 1.25
 POINT_GROUPS = 256
-LEAF = 32
-# Documents in half a tile, the work of one task.
-TILE = 1024
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+# Children of a tree node.
+NODE = 32
+# Shingles and point groups of the sets in half a tile, the work of one task.
+TILE = 1 << 22
+# Times that blocks are merged; any number gives the same links.
+MERGES = 2
 
 
 class Similarity(NamedTuple):
@@ -56,56 +59,11 @@ class Similarity(NamedTuple):
         return differ + 1 + spare, spare
 
 
-@functools.cache
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
-    """Which bytes are white space, and a random number for each byte, A-Z as a-z."""
-    codes = np.arange(256)
-    lower = np.where((codes >= 65) & (codes <= 90), codes + 32, codes)
-    return (codes == 32) | ((codes >= 9) & (codes <= 13)), np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)[lower]
-
-
-class _Powers:
-    """Powers of an odd number and of its inverse, modulo 2**64, as far as texts have needed."""
-
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def __call__(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            inverse = np.uint64(pow(int(_ODD[0]), -1, 1 << 64))
-            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(max(2 * n, 1 << 16), f)), dtype=np.uint64)
-                                  for f in (_ODD[0], inverse))
-        return self.up, self.down
-
-
-_powers = _Powers()
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _ODD[1]
-    return x ^ (x >> np.uint64(29))
-
-
-def shingle_set(text: str | None, words: int) -> np.ndarray:
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``text``, in lower case (A-Z only). A
     text of fewer words is one shingle; one without words has none."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    space, values = _byte_values()
-    gap = np.concatenate([[True], space[data], [True]])
-    edges = np.flatnonzero(gap[1:] != gap[:-1])
-    begin, end = edges[::2], edges[1::2]
-    if not len(begin):
-        return np.zeros(0, np.uint64)
-    # A word's bytes, each times a power by its place, are a difference of running sums; the
-    # inverse power then makes the place of the word not matter.
-    up, down = _powers(len(data))
-    total = np.append(np.uint64(0), np.cumsum(values[data] * up[:len(data)], dtype=np.uint64))
-    word = _mixed((total[end] - total[begin]) * down[begin])
-    length = min(words, len(word))
-    shingle = np.full(len(word) - length + 1, length, np.uint64)
-    for i in range(length):
-        shingle = shingle * _ODD[2] + word[i:len(word) - length + 1 + i]
-    return np.unique(_mixed(shingle))
+    found = word_hashes(text or b"", fold_case=True)
+    return np.unique(sequence_hashes(found, min(words, len(found)))) if len(found) else found
 
 
 def group_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -120,12 +78,12 @@ def group_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
         group = (shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         held = group[first]
-        content = np.add.reduceat(shingles * _ODD[3], first)
+        content = np.add.reduceat(shingles * ODD[3], first)
         if groups - len(held) > spare:
             held = np.arange(groups, dtype=np.uint64)
             filled, content = content, np.zeros(groups, np.uint64)
             content[group[first].astype(np.int64)] = filled
-        keys.append(_mixed(content + held * _ODD[1] + np.full(1, band + 1, np.uint64) * _ODD[2]))
+        keys.append(mixed(content + held * ODD[1] + np.full(1, band + 1, np.uint64) * ODD[2]))
     return np.concatenate(keys)
 
 
@@ -135,22 +93,25 @@ def block_links(sets: list[np.ndarray], similarity: Similarity, side: np.ndarray
     size = np.array([len(s) for s in sets])
     order = np.argsort(size, kind="stable")
     size = size[order]
-    points = np.array([np.bincount((sets[i] & np.uint64(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS)
-                       for i in order], np.int32)
-    leaves = np.array([points[i:i + LEAF].max(axis=0) for i in range(0, len(points), LEAF)])
+    levels = [np.array([np.bincount((sets[i] & np.uint64(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS)
+                        for i in order], np.int32)]
+    while len(levels[-1]) > NODE:
+        levels.append(np.array([levels[-1][i:i + NODE].max(axis=0) for i in range(0, len(levels[-1]), NODE)]))
     component, links = np.arange(len(order)), []
     for i in range(1, len(order)):
         low = int(np.searchsorted(size, -(-similarity.part * size[i] // similarity.whole)))
-        leaf = np.arange(low // LEAF, (i - 1) // LEAF + 1)
-        bound = np.minimum(leaves[leaf], points[i]).sum(axis=1)
-        leaf = leaf[bound >= similarity.least_overlap(size[i] + size[leaf * LEAF])]
-        near = (leaf[:, None] * LEAF + np.arange(LEAF)).ravel()
-        near = near[(near >= low) & (near < i)]
-        near = near[component[near] != component[i]]
-        if side is not None:
-            near = near[side[order[near]] != side[order[i]]]
-        bound = np.minimum(points[near], points[i]).sum(axis=1)
-        near = near[bound >= similarity.least_overlap(size[i] + size[near])]
+        near = np.arange(len(levels[-1]))
+        for depth in range(len(levels) - 1, -1, -1):
+            first = near * NODE ** depth   # the smallest set below a node
+            near, first = near[(first + NODE ** depth > low) & (first < i)], first[(first + NODE ** depth > low) & (first < i)]
+            if not depth:
+                near = near[component[near] != component[i]]
+                near = first = near if side is None else near[side[order[near]] != side[order[i]]]
+            bound = np.minimum(levels[depth][near], levels[0][i]).sum(axis=1)
+            near = near[bound >= similarity.least_overlap(size[i] + size[first])]
+            if depth:
+                near = (near[:, None] * NODE + np.arange(NODE)).ravel()
+                near = near[near < len(levels[depth - 1])]
         while len(near):
             j, near = near[0], near[1:]
             overlap = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
@@ -161,97 +122,116 @@ def block_links(sets: list[np.ndarray], similarity: Similarity, side: np.ndarray
     return links
 
 
-_SETS = "doc_id long, n_shingles long, copy_of long, pivots array<long>, keys array<long>"
+_SETS = "id long, n_shingles long, set long, mark long, blocks array<long>, pivots array<long>, keys array<long>"
 
 
 def _key_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with its set's size and keys. Within a slice of the input, copies of a set
-    name the first one instead, and a key stays with one document, the others' pivot."""
+    """Each document with its set's size, hash (``set``), least key (``mark``) and keys. Within a slice of
+    the input, only the first of equal sets has keys, and a key stays with the set of the least mark, the
+    others' pivot. ``blocks`` are those of keys that sets of the slice share."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            ids, first, copy_of, sizes = rows.column(0).to_pylist(), {}, [], []
-            keys, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            ids, seen, names, sizes = rows.column(0).to_pylist(), set(), [], []
+            keys, owner, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(rows.num_rows, np.int64)
             for i, text in enumerate(rows.column(1).to_pylist()):
                 shingles = shingle_set(text, similarity.words)
                 sizes.append(len(shingles))
-                same = None
-                if len(shingles) and ids[i] is not None:
-                    same = first.setdefault(shingles.tobytes(), ids[i])
-                    if same == ids[i]:
-                        keys.append(group_keys(shingles, similarity))
-                        owner.append(np.full(len(keys[-1]), i))
-                        same = None
-                copy_of.append(same)
+                names.append(int(text_hash(shingles).view(np.int64)) if len(shingles) and ids[i] is not None else None)
+                if names[i] is not None and names[i] not in seen:
+                    seen.add(names[i])
+                    keys.append(group_keys(shingles, similarity).view(np.int64))
+                    owner.append(np.full(len(keys[-1]), i))
+                    marks[i] = keys[-1].min()
             key, owner = np.concatenate(keys), np.concatenate(owner)
-            order = np.argsort(key, kind="stable")
+            order = np.lexsort((marks[owner], key))
             key, owner = key[order], owner[order]
             start = np.append(True, key[1:] != key[:-1])[:len(key)]
             pivot = owner[np.flatnonzero(start)[np.cumsum(start) - 1]] if len(key) else owner
             pivots: list[set[int]] = [set() for _ in ids]
+            blocks: list[set[int]] = [set() for _ in ids]
             for i in np.flatnonzero(pivot != owner):
-                pivots[owner[i]].add(ids[pivot[i]])
-            kept, owned = key[start].view(np.int64), owner[start]
+                pivots[owner[i]].add(names[pivot[i]])
+                for held in (owner[i], pivot[i]):
+                    blocks[held].add(int(marks[pivot[i]]))
+            kept, owned = key[start], owner[start]
             order = np.argsort(owned, kind="stable")
             offsets = np.append(0, np.cumsum(np.bincount(owned, minlength=len(ids)))).astype(np.int32)
+            lists = [pa.array([sorted(x) for x in each], pa.list_(pa.int64())) for each in (blocks, pivots)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(sizes, pa.int64()), pa.array(copy_of, pa.int64()),
-                 pa.array([sorted(p) for p in pivots], pa.list_(pa.int64())),
+                [rows.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(marks), *lists,
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept[order]))],
-                names=["doc_id", "n_shingles", "copy_of", "pivots", "keys"])
+                names=["id", "n_shingles", "set", "mark", "blocks", "pivots", "keys"])
 
     return docs.mapInArrow(sets, _SETS)
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """Blocks of documents that share keys: doc_id, block. A key has one row for each slice of
-    the input at most, however many documents share it."""
+    """Blocks of sets that share keys: set, block. A key has one row for each slice of the input at
+    most, however many sets share it."""
     by_key = Window.partitionBy("key")
-    above = (sets.select(F.explode("keys").alias("key"), F.col("doc_id").alias("pivot"))
-             .select("pivot", F.min("pivot").over(by_key).alias("block"), F.max("pivot").over(by_key).alias("last"))
-             .where("block < last").select("pivot", "block").distinct())
-    below = sets.select("doc_id", F.explode("pivots").alias("pivot")).distinct()
-    own = below.select(F.col("pivot").alias("doc_id"), "pivot").union(
-        above.select(F.col("pivot").alias("doc_id"), "pivot"))
-    held = below.union(own).distinct()
-    return (held.join(above, "pivot").select("doc_id", "block").union(below.select("doc_id", "pivot"))
-            .union(below.select("pivot", "pivot")).distinct())
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """Blocks cut into parts of about ``TILE`` documents, each pair of parts being a tile."""
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    across = (sets.select(F.explode("keys").alias("key"), F.col("set").alias("pivot"), "mark")
+              .select("pivot", F.min("mark").over(by_key).alias("block"), F.min("pivot").over(by_key).alias("first"),
+                      F.max("pivot").over(by_key).alias("last"))
+              .where("first < last").select("pivot", "block").distinct())
+    below = sets.select("set", F.explode("pivots").alias("pivot")).distinct()
+    return (below.join(across.hint("merge"), "pivot").select("set", "block").union(across)
+            .union(sets.select("set", F.explode("blocks"))).distinct())
+
+
+def _merged(blocks: DataFrame) -> DataFrame:
+    """``blocks`` without those that have half of their sets or more in one and the same lower block, the
+    lowest that any of their sets lies in: all their sets join that one."""
+    lowest = blocks.groupBy("set").agg(F.min("block").alias("into"))
+    held = blocks.join(lowest.hint("merge"), "set")
+    outer = held.groupBy("block").agg(F.min("into").alias("into"), F.count("*").alias("size")).where("into < block")
+    # sets whose lowest block is that one lie in it
+    inside = held.groupBy("block", "into").agg(F.count("*").alias("n"))
+    merged = outer.join(inside.hint("merge"), ["block", "into"]).where("2 * n >= size").select("block", "into")
+    # a block that is itself merged takes none in
+    merged = merged.join(merged.select(F.col("block").alias("into")).hint("merge"), "into", "left_anti")
+    return (blocks.join(merged.hint("merge"), "block", "left")
+            .select("set", F.coalesce("into", "block").alias("block")).distinct())
+
+
+def _tiles(blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Blocks cut into parts of about ``TILE``, each pair of parts being a tile. A set is there as the
+    document ``id`` that has it."""
+    one = sets.groupBy("set").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"))
+    blocks = blocks.join(one.hint("merge"), "set")
+    sizes = blocks.groupBy("block").agg(F.ceil(F.sum(F.col("n_shingles") + POINT_GROUPS) / TILE).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (blocks.join(sizes, "block").select("doc_id", "block", part.alias("part"), other.alias("other"))
-            .select("doc_id", "block", "part", F.least("part", "other").alias("tile_a"),
+    return (blocks.join(sizes.hint("merge"), "block").select("id", "set", "block", part.alias("part"), other.alias("other"))
+            .select("id", "set", "block", "part", F.least("part", "other").alias("tile_a"),
                     F.greatest("part", "other").alias("tile_b")))
 
 
 def _tile_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (a, b) within each tile of ``texts``: block, tile_a, tile_b, part, doc_id, text."""
+    """Links (a, b) between sets within each tile of ``texts``: block, tile_a, tile_b, part, set, size, text."""
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: list[tuple]) -> pa.RecordBatch:
-            ids = [r[4] for r in rows]
-            side = None if rows[0][1] == rows[0][2] else np.array([r[3] for r in rows])
-            pairs = block_links([shingle_set(r[5], similarity.words) for r in rows], similarity, side)
+        def found(tile: tuple, rows: list[tuple]) -> pa.RecordBatch:
+            side = None if tile[1] == tile[2] else np.array([r[0] for r in rows])
+            pairs = block_links([r[2] for r in rows], similarity, side)
             return pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i, _ in pairs], pa.int64()), pa.array([ids[j] for _, j in pairs], pa.int64())],
+                [pa.array([rows[i][1] for i, _ in pairs], pa.int64()), pa.array([rows[j][1] for _, j in pairs], pa.int64())],
                 names=["a", "b"])
 
-        tile: list[tuple] = []
-        for batch in text_slices(batches, 5):
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if tile and tile[0][:3] != row[:3]:
-                    yield found(tile)
-                    tile = []
-                tile.append(row)
-        if tile:
-            yield found(tile)
+        tile, rows = None, []
+        for batch in text_slices(batches, 6):
+            for *key, part, name, size, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows and tile != key:
+                    yield found(tile, rows)
+                    rows = []
+                tile, shingles = key, shingle_set(unpacked(text, size), similarity.words)
+                if len(shingles) and text_hash(shingles).view(np.int64) == name:   # else another text of the same id
+                    rows.append((part, name, shingles))
+        if rows:
+            yield found(tile, rows)
 
     tile = ["block", "tile_a", "tile_b"]
-    return (texts.select(*tile, "part", "doc_id", "text").repartition(*tile).sortWithinPartitions(*tile)
+    return (texts.select(*tile, "part", "set", "size", "text").repartition(*tile).sortWithinPartitions(*tile)
             .mapInArrow(links, "a long, b long"))
 
 
@@ -261,14 +241,25 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), id
     the smallest id that links lead to, its own included.
 
     Texts without words, null ones too, link with nothing. Rows that repeat an id count as
-    linked. A null id has no component. Other columns are ignored.
+    linked. A null id has no component. Other columns are ignored. Shingles and whole sets are
+    compared by 64-bit hashes.
     """
     folder = new_folder(docs.sparkSession, "similar")
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     sets = saved(_key_sets(docs, similarity), f"{folder}/sets")
-    tiles = saved(_tiles(saved(_blocks(sets), f"{folder}/blocks")), f"{folder}/tiles")
-    links = _tile_links(docs.join(tiles, "doc_id"), similarity)
-    copies = sets.where("copy_of is not null").select("doc_id", "copy_of")
-    components = connected_components(links.union(copies))
-    return (sets.select("doc_id", "n_shingles").join(components, F.col("doc_id") == F.col("id"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    named = sets.where("set is not null")
+    blocks = saved(_blocks(named), f"{folder}/blocks")
+    for step in range(MERGES):
+        blocks = saved(_merged(blocks), f"{folder}/blocks-{step}")
+    tiles = saved(_tiles(blocks, named), f"{folder}/tiles")
+    links = _tile_links(packed_texts(docs).join(tiles.hint("merge"), "id"), similarity)
+    # sets of rows that share an id
+    least = named.groupBy("id").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b").select("id", "a")
+    repeated = named.join(least.hint("merge"), "id").select("a", F.col("set").alias("b"))
+    components = connected_components(links.union(repeated)).withColumnRenamed("id", "set")
+    firsts = (named.groupBy("set").agg(F.min("id").alias("first")).join(components.hint("merge"), "set", "left")
+              .select("set", "first", F.coalesce("component_id", "set").alias("component")))
+    least = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
+    firsts = saved(firsts.join(least.hint("merge"), "component").select("set", "component_id"), f"{folder}/components")
+    return (sets.join(firsts.hint("merge"), "set", "left")
+            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))

@@ -91,7 +91,8 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     """One row, ``weights``: for each bucket, the logarithm of its count in the documents whose
     ids ``trusted`` lists over the count expected from its share in all documents. Without
     trusted documents, zeros."""
-    ids = trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct()
+    # always a merge join: one plan for any number of trusted documents
+    ids = trusted.select(F.col(id_col).alias("_trusted")).where("_trusted is not null").distinct().hint("merge")
     flagged = docs.select(id_col, text_col).join(ids, F.col(id_col) == F.col("_trusted"), "left")
     counts = (_with_word_hashes(flagged.select("_trusted", text_col), text_col)
               .select(F.col("_trusted").isNotNull().cast("long").alias("target"),

@@ -2,10 +2,11 @@
 
 The standard library's parser streams a page's events. Each block of text becomes a line with
 the ratio of its characters to its tags. The ratios are smoothed with a Gaussian, and a
-threshold between their two clusters marks lines of running text. The content region is what
-markup names as the article or, without that, the smallest element with all running text. All
-its blocks are kept, short ones too, but for parts that markup names as menus, forms, notices
-and the like. An element of such a name that holds most of the article is a wrapper, not a part.
+threshold between their two clusters marks lines of running text. They choose the content region:
+what markup names as the article, if that holds most of the running text, else the smallest element
+with all of it. All its blocks are kept, short ones too, but for parts that markup names as menus,
+forms, notices, comments and the like. An element of such a name that holds most of the article is a
+wrapper, not a part.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ HOLDERS = frozenset("article blockquote body center details div dl fieldset figu
 BLOCKS = HOLDERS | frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
 ARTICLES = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that name a part outside the article.
+# Words that name a part outside the article, if a class, id or role has no others than these and FILLERS:
+# "share-buttons" does, "share-price" doesn't.
 OUTSIDE = frozenset("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
                     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
                     "navigation newsletter notice notices popup promo related search share sharing sidebar "
                     "signup social sponsor sponsored subscribe toolbar widget".split())
+FILLERS = frozenset("area article articles bar block box button buttons container content form group inner item items link "
+                    "links list main outer panel post posts region section site top bottom left right wrap wrapper".split())
 # Those of them that the wrapper of a whole page is often named for too, as in "has-sidebar".
 LAYOUT = frozenset("banner footer masthead menu nav navbar navigation search sidebar toolbar widget".split())
 # Elements whose end tag may be left out, and the elements whose start ends them.
@@ -44,6 +48,18 @@ ENDED_BY = {"p": BLOCKS | {"aside", "dialog", "footer", "nav"}, "li": {"li"}, "d
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
+
+
+def _outside_names(names: str) -> set[str]:
+    """Words of ``OUTSIDE`` in those names that have no others but ``FILLERS``."""
+    found: set[str] = set()
+    for name in names.split():
+        words = set(_WORDS.findall(name))
+        if words <= OUTSIDE | FILLERS:
+            found |= words & OUTSIDE
+    return found
+
+
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 Line = tuple[str, int, tuple[int, ...]]
@@ -72,6 +88,10 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """"<![" starts a comment in HTML, whatever follows."""
+        return self.parse_bogus_comment(i, report)
+
     def _skipped(self, tag: str, given: dict[str, str | None]) -> bool:
         if tag in SKIPPED or (tag == "header" and ARTICLES.isdisjoint(self.names[h] for h in self.holders)):
             return True
@@ -96,10 +116,10 @@ class _Lines(HTMLParser):
             self._close()
         given = dict(attrs)
         named = " ".join(given.get(k) or "" for k in ("class", "id", "role")).lower()
-        outside = OUTSIDE.intersection(_WORDS.findall(named)) if tag not in ("html", "head", "body", *ARTICLES) else ()
+        outside = _outside_names(named) if tag in BLOCKS and tag not in ("body", "main") else set()
         skipped = self._skipped(tag, given) or (bool(outside) and tag not in HOLDERS)
         if not (skipped or self.skipping) and (
-                tag in ("h1", "main") or (tag == "article" and not self.titles and ARTICLES.isdisjoint(self.names.values()))):
+                tag in ("h1", "main") or (tag == "article" and not outside and not self.titles and ARTICLES.isdisjoint(self.names.values()))):
             self.own_texts.difference_update(self.holders)
         if tag == "h1" and not (skipped or self.skipping):
             self.titles.append((0, *self.holders))
@@ -150,7 +170,7 @@ def _dense_lines(ratios: np.ndarray) -> np.ndarray:
 def _running(lines: list[Line]) -> list[Line]:
     """The lines of running text."""
     dense = _dense_lines(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
-    return [line for line, is_dense in zip(lines, dense) if is_dense]
+    return [line for line, is_dense in zip(lines, dense) if is_dense] or lines
 
 
 def _length(lines: list[Line]) -> int:
@@ -187,11 +207,12 @@ def main_text(html: str | None) -> str:
         lines = [line for line in lines if outside.isdisjoint(line[2])]
     if not lines:
         return ""
-    if inside := [text for text, _, holders in lines if not articles.isdisjoint(holders)]:
-        return "\n".join(inside)
+    running = _running(lines)
+    if 2 * _length([line for line in running if not articles.isdisjoint(line[2])]) >= _length(running):
+        return "\n".join(text for text, _, holders in lines if not articles.isdisjoint(holders))
     # the title counts as running text, however short it is
     titles = [h for h in parser.titles if outside.isdisjoint(h)]
-    region = max(set.intersection(*(set(h) for _, _, h in _running(lines)), *map(set, titles)))
+    region = max(set.intersection(*(set(h) for _, _, h in running), *map(set, titles)))
     return "\n".join(text for text, _, holders in lines if region in holders)
 
 

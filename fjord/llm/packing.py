@@ -26,6 +26,10 @@ from fjord.llm.frames import new_folder, saved, text_slices
 from fjord.llm.tokenizing import encoder
 
 
+# Tasks among which pieces of the same part and length are dealt.
+DEALT = 32
+
+
 class Run(NamedTuple):
     """Pieces ``first`` and following of ``length`` go into sequences ``sequence`` and
     following, ``each`` of them to a sequence, from place ``offset`` on."""
@@ -169,7 +173,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
                  pa.array(offset + (number - first) % each * size), pa.array(wide, pa.binary())],
                 names=["doc_id", "piece", "start", "length", "sequence_id", "offset", "ids"])
 
-    return (pieces.join(by_part, ["part", "length"])
+    # whole pieces of one part can be very many, so they are dealt out
+    by_part = by_part.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+    return (pieces.withColumn("deal", F.pmod("nth", F.lit(DEALT)).cast("int")).join(by_part, ["part", "length", "deal"])
             .select("doc_id", "piece", "start", "length", (F.col("base") + F.col("nth")).alias("number"),
                     "width", "ids")
             .mapInArrow(places, "doc_id long, piece int, start long, length long, sequence_id long, "

@@ -137,7 +137,7 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     members, centroids = sphere_clustering.cluster_vectors(
         vectors, sphere_clustering.first_centroids(vectors, 16), rounds=3)
     inertia = dict(members.groupBy("cluster").agg(F.sum("distance")).collect())
-    centroid = [",".join(map(str, c)) for c in centroids.tolist()]
+    centroid = [",".join(map(str, c)) for c in centroids.tolist()] or [""]
     by_cluster = F.array(*[F.struct(F.lit(inertia.get(i, 0)).cast("long").alias("inertia"), F.lit(c).alias("centroid"))
                            for i, c in enumerate(centroid)])
     own = F.get(by_cluster, F.col("cluster"))

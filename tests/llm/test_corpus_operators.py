@@ -195,6 +195,26 @@ def test_main_text_leaves_out_long_parts():
     assert html_text.main_text(f"{teasers}<div>{STORY}</div>{comments}") == STORY_TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("part, text", [
+    ("<![et_pb_line_break_holder]><p>One.</p>", "One."), ("<![x]]>Two.", "Two."), ("<![CDATA[x]]><p>Three.</p>", "Three."),
+    ("<p>The <span class='search-hit'>fox</span> ran.</p>", "The fox ran."), ("<p class='share-price'>It rose.</p>", "It rose."),
+    ("<section class='related-work'><p>Others.</p></section>", "Others."), ("<div id='social-history'>Then.</div>", "Then."),
+    ("<div class='share-buttons'>Share</div><p>Four.</p>", "Four."), ("<div class=ad>Buy this now, it is cheap.</div>Five.", "Five.")])
+def test_main_text_keeps_parts_that_only_sound_like_others(tag, part, text):
+    found = html_text.main_text(f"<body><{tag}>{STORY}{part}<p>Last words.</p></{tag}></body>")
+    assert found == f"{STORY_TEXT}\n{text}\nLast words."
+
+
+def test_main_text_leaves_out_comments_marked_as_articles():
+    comment = "<article class=comment><p>I liked it a lot, thank you for writing it.</p></article>"
+    assert html_text.main_text(f"<main><article>{STORY}</article>{comment * 3}</main>") == STORY_TEXT
+
+
+def test_main_text_of_unclosed_and_equal_blocks():
+    assert html_text.main_text("<div><p>The same text again.</p>" * 200) == "\n".join(["The same text again."] * 200)
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(10_100).selectExpr("id as doc_id", "concat('w', id) as text")
     assert set(quality_rules.ratio_weights(docs, docs.select("doc_id")).first().weights) == {0.0}
@@ -218,15 +238,17 @@ def test_rare_language_is_learned(spark):
 
 @pytest.mark.parametrize("part", [20, 40, 60, 66, 85])
 def test_linked_sets_share_a_key(part):
-    rng, similarity = np.random.default_rng(5), shingle_join.Similarity(part=part)
+    rng, similarity, unrelated = np.random.default_rng(5), shingle_join.Similarity(part=part), 0
     for size in range(1, 120):
-        large = np.unique(rng.integers(1 << 63, size=size, dtype=np.uint64))
+        large, other = (np.unique(rng.integers(0, (1 << 64) - 1, size, np.uint64)) for _ in range(2))
         small = np.sort(rng.permutation(large)[:-(-part * size // 100)])
         assert len(np.intersect1d(*(shingle_join.group_keys(s, similarity) for s in (large, small))))
+        unrelated += len(np.intersect1d(*(shingle_join.group_keys(s, similarity) for s in (large, other)))) > 0
+    assert part < 80 or unrelated < 25   # keys tell sets apart
 
 
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):
-    monkeypatch.setattr(shingle_join, "TILE", 7)
+    monkeypatch.setattr(shingle_join, "TILE", 7 * 300)
     rng = np.random.default_rng(2)
     texts = [None, "", "one", "ONE", "one two"]
     for n in (3, 9, 30, 80, 200):

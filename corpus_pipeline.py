@@ -6,6 +6,8 @@ columns of ``documents`` again; the last one returns the packed pieces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ from fjord.llm.queries import word_tokenizer
 from fjord.sources.tables import load
 
 
+def _beside_own_columns(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``. Other columns than doc_id and text are renamed
+    meanwhile, so that what an operator adds can't replace one of the same name."""
+    aside = {c: f"_own{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    return change(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with n_chars brought up to date, where the table has it."""
     if "n_chars" not in docs.columns:
@@ -25,7 +34,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules; those labelled as good are the trusted ones."""
     trusted = load(spark, data_dir, "labels").where("quality = 1")
-    return quality_rules.score_quality(docs, trusted).where("kept").select(*docs.columns)
+    return _beside_own_columns(docs, lambda d: quality_rules.score_quality(d, trusted).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,12 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages of ten words or more from benchmark items."""
-    return _measured(decontamination.remove_benchmark_text(docs, load(spark, data_dir, "benchmark"), window=10))
+    items = load(spark, data_dir, "benchmark")
+    return _measured(_beside_own_columns(docs, lambda d: decontamination.remove_benchmark_text(d, items, window=10)))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a mark in place of every secret."""
-    return _measured(secrets.redact_secrets(secrets.scan_secrets(docs)).select(*docs.columns))
+    return _measured(_beside_own_columns(docs, lambda d: secrets.redact_secrets(secrets.scan_secrets(d))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Join of texts with a high Jaccard similarity of their word shingles, without missing one.
 
-Two sets that are similar enough differ in few shingles. Cut into more groups than that, by
-hash, they agree in one whole group at least. So each set is given a key for every group, and
-only sets with a common key can be similar. Sets that share keys form blocks. A block is named by
-the least of all keys that its sets have, so close copies of one text, which share many keys, come
-to lie in few blocks; one most of whose sets lie in another is merged into it. In a block, each set is a point: how many of
-its shingles fall into each of 256 hash groups. The points are packed into an R-tree. The sum of
-the smaller counts bounds an overlap from above, for a pair of points and for a point and all
-below a node. Pairs that pass are compared exactly, unless links already join them.
+All sets list their shingles in one order, rare ones first. Two sets that are similar enough differ
+in few shingles, so the first of those they share stands near the start of both lists. These first
+shingles are a set's keys, and only sets with a common key can be similar. Lines and passages that
+many unlike texts hold are frequent and come last, so they are seldom keys.
+
+Sets that share keys form blocks. A block is named by the least mark of its sets, the mark being a
+set's most frequent key. Close copies of one text have such keys in common, so they come to lie in
+few blocks; one most of whose sets lie in a larger one is merged into it. In a block, each set is a
+point: how many of its shingles fall into each of 256 hash groups. The points are packed into an
+R-tree. The sum of the smaller counts bounds an overlap from above, for a pair of points and for a
+point and all below a node. Pairs that pass are compared exactly, unless links already join them.
 
 Texts with equal sets are one set everywhere, named by its hash. Sets are never compared one by
 one across the corpus, and a block of any size is split into tiles that fit a task.
@@ -15,7 +18,6 @@ one across the corpus, and a block of any size is split into tiles that fit a ta
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -26,17 +28,16 @@ from pyspark.sql import functions as F
 
 from fjord.llm.components import connected_components
 from fjord.llm.frames import new_folder, packed_texts, saved, text_slices, unpacked
-from fjord.llm.word_hashes import ODD, mixed, sequence_hashes, text_hash, word_hashes
+from fjord.llm.word_hashes import sequence_hashes, text_hash, word_hashes
 
-# Sets of one size band are cut into the same groups; a band ends at 1.25 times its start.
-BAND = 1.25
+# Shingles are counted in this many hash buckets, sent between machines in ranges.
+BUCKETS = 1 << 22
+RANGE = 1 << 16
 POINT_GROUPS = 256
 # Children of a tree node.
 NODE = 32
 # Shingles and point groups of the sets in half a tile, the work of one task.
 TILE = 1 << 22
-# Times that blocks are merged; any number gives the same links.
-MERGES = 2
 
 
 class Similarity(NamedTuple):
@@ -50,14 +51,6 @@ class Similarity(NamedTuple):
         """The smallest intersection of two linked sets whose sizes add up to ``sizes``."""
         return -(-self.part * sizes // (self.part + self.whole))
 
-    def groups(self, band: int) -> tuple[int, int]:
-        """For sets whose smaller one lies in ``band``: the number of groups, and how many
-        empty ones a set may have before its empty groups need keys too."""
-        top = math.ceil(BAND ** (band + 1))
-        differ = (self.whole - self.part) * top // self.part + 1
-        spare = 1 + differ // 10
-        return differ + 1 + spare, spare
-
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``text``, in lower case (A-Z only). A
@@ -66,25 +59,46 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(sequence_hashes(found, min(words, len(found)))) if len(found) else found
 
 
-def group_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Keys of which two linked sets have one in common at least."""
-    size, keys = len(shingles), []
-    own = int(math.log(size) / math.log(BAND) + 1e-9)
-    for band in range(own, -1, -1):
-        # the smaller of two sets may lie in any band down to the least size that links
-        if band < own and similarity.part * size > similarity.whole * BAND ** (band + 1):
-            break
-        groups, spare = similarity.groups(band)
-        group = (shingles >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        held = group[first]
-        content = np.add.reduceat(shingles * ODD[3], first)
-        if groups - len(held) > spare:
-            held = np.arange(groups, dtype=np.uint64)
-            filled, content = content, np.zeros(groups, np.uint64)
-            content[group[first].astype(np.int64)] = filled
-        keys.append(mixed(content + held * ODD[1] + np.full(1, band + 1, np.uint64) * ODD[2]))
-    return np.concatenate(keys)
+def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How frequent the shingles of each hash bucket are in all ``docs`` (id, text), on a scale of
+    half powers of two. Its size is fixed, whatever the number of texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for rows in text_slices(batches):
+            for text in rows.column(1).to_pylist():
+                np.add.at(total, _buckets(shingle_set(text, words)), 1)
+        yield from ranges(total)
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for start, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                total[start:start + RANGE] += np.frombuffer(unpacked(packed, 8 * RANGE), np.int64)
+        yield from ranges(total)
+
+    def ranges(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = [i for i in range(0, BUCKETS, RANGE) if total[i:i + RANGE].any()]
+        packed = [pa.Codec("zstd").compress(total[i:i + RANGE].tobytes(), asbytes=True) for i in starts]
+        yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array(packed, pa.binary())], names=["start", "counts"])
+
+    schema = "start int, counts binary"
+    total = np.zeros(BUCKETS, np.int64)
+    for start, packed in docs.select("id", "text").mapInArrow(count, schema).repartition("start").mapInArrow(add, schema).collect():
+        total[start:start + RANGE] = np.frombuffer(unpacked(bytes(packed), 8 * RANGE), np.int64)
+    return (2 * np.log2(1 + total)).astype(np.uint8)
+
+
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20) & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def rare_keys(shingles: np.ndarray, similarity: Similarity, levels: np.ndarray) -> np.ndarray:
+    """Keys of which two linked sets have one in common at least, rare ones first. Linked sets share
+    ``part / whole`` of either one's shingles, so the first shared one in any fixed order has at
+    least that many behind it; ``levels`` only decides how few other sets have the same keys."""
+    shared = -(-similarity.part * len(shingles) // similarity.whole)
+    return shingles[np.argsort(levels[_buckets(shingles)], kind="stable")[:len(shingles) - shared + 1]]
 
 
 def block_links(sets: list[np.ndarray], similarity: Similarity, side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -122,27 +136,28 @@ def block_links(sets: list[np.ndarray], similarity: Similarity, side: np.ndarray
     return links
 
 
-_SETS = "id long, n_shingles long, set long, mark long, blocks array<long>, pivots array<long>, keys array<long>"
+_SETS = "id long, n_shingles long, set long, mark long, point binary, blocks array<long>, pivots array<long>, keys array<long>"
 
 
-def _key_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with its set's size, hash (``set``), least key (``mark``) and keys. Within a slice of
+def _key_sets(docs: DataFrame, similarity: Similarity, levels: np.ndarray) -> DataFrame:
+    """Each document with its set's size, hash (``set``), most frequent key (``mark``) and keys. Within a slice of
     the input, only the first of equal sets has keys, and a key stays with the set of the least mark, the
     others' pivot. ``blocks`` are those of keys that sets of the slice share."""
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            ids, seen, names, sizes = rows.column(0).to_pylist(), set(), [], []
+            ids, seen, names, sizes, points = rows.column(0).to_pylist(), set(), [], [], []
             keys, owner, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], np.zeros(rows.num_rows, np.int64)
             for i, text in enumerate(rows.column(1).to_pylist()):
                 shingles = shingle_set(text, similarity.words)
                 sizes.append(len(shingles))
+                points.append(small_point(shingles))
                 names.append(int(text_hash(shingles).view(np.int64)) if len(shingles) and ids[i] is not None else None)
                 if names[i] is not None and names[i] not in seen:
                     seen.add(names[i])
-                    keys.append(group_keys(shingles, similarity).view(np.int64))
+                    keys.append(rare_keys(shingles, similarity, levels).view(np.int64))
                     owner.append(np.full(len(keys[-1]), i))
-                    marks[i] = keys[-1].min()
+                    marks[i] = keys[-1][-1]
             key, owner = np.concatenate(keys), np.concatenate(owner)
             order = np.lexsort((marks[owner], key))
             key, owner = key[order], owner[order]
@@ -159,9 +174,9 @@ def _key_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             offsets = np.append(0, np.cumsum(np.bincount(owned, minlength=len(ids)))).astype(np.int32)
             lists = [pa.array([sorted(x) for x in each], pa.list_(pa.int64())) for each in (blocks, pivots)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(marks), *lists,
+                [rows.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(marks), pa.array(points, pa.binary()), *lists,
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(kept[order]))],
-                names=["id", "n_shingles", "set", "mark", "blocks", "pivots", "keys"])
+                names=["id", "n_shingles", "set", "mark", "point", "blocks", "pivots", "keys"])
 
     return docs.mapInArrow(sets, _SETS)
 
@@ -179,15 +194,65 @@ def _blocks(sets: DataFrame) -> DataFrame:
             .union(sets.select("set", F.explode("blocks"))).distinct())
 
 
+def small_point(shingles: np.ndarray) -> bytes:
+    """How many of ``shingles`` fall into each of 128 hash groups, a byte each; empty if one has more than that holds."""
+    counts = np.bincount((shingles & np.uint64(127)).astype(np.int64), minlength=128)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
+
+
+def may_link(sizes: list[int], points: list[bytes], similarity: Similarity) -> np.ndarray:
+    """Which sets have a partner among the others, as far as their small points tell."""
+    size, known = np.array(sizes), np.array([len(p) > 0 for p in points])
+    counts = np.array([np.frombuffer(p or bytes(128), np.uint8) for p in points])
+    bound = np.minimum(counts[:, None], counts[None]).sum(axis=2, dtype=np.int64)
+    near = (bound >= similarity.least_overlap(size[:, None] + size)) | ~known[:, None] | ~known
+    np.fill_diagonal(near, False)
+    return near.any(axis=1)
+
+
+def _likely(blocks: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``blocks`` without the sets of small ones that can't link with any other there. Unlike texts
+    that share a rare phrase by chance go here, before texts are sent."""
+
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows, kept = None, [], []
+
+        def close() -> None:
+            if len(rows) > 1:
+                names, sizes, points = zip(*rows)
+                kept.extend((names[i], block) for i in np.flatnonzero(may_link(sizes, points, similarity)))
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], pa.int64()) for i in (0, 1)], names=["set", "block"])
+
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != block:
+                    close()
+                    block, rows = key, []
+                rows.append(row)
+            yield found()
+            kept.clear()
+        close()
+        yield found()
+
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"))
+    sized = blocks.join(sizes.hint("merge"), "block")
+    points = sets.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("point").alias("point"))
+    small = (sized.where(F.col("size") <= NODE).join(points.hint("merge"), "set")
+             .select("block", "set", "n_shingles", "point").repartition("block").sortWithinPartitions("block"))
+    return sized.where(F.col("size") > NODE).select("set", "block").union(small.mapInArrow(likely, "set long, block long"))
+
+
 def _merged(blocks: DataFrame) -> DataFrame:
-    """``blocks`` without those that have half of their sets or more in one and the same lower block, the
-    lowest that any of their sets lies in: all their sets join that one."""
-    lowest = blocks.groupBy("set").agg(F.min("block").alias("into"))
-    held = blocks.join(lowest.hint("merge"), "set")
-    outer = held.groupBy("block").agg(F.min("into").alias("into"), F.count("*").alias("size")).where("into < block")
-    # sets whose lowest block is that one lie in it
-    inside = held.groupBy("block", "into").agg(F.count("*").alias("n"))
-    merged = outer.join(inside.hint("merge"), ["block", "into"]).where("2 * n >= size").select("block", "into")
+    """``blocks`` without those that have half of their sets or more in one and the same larger block,
+    the largest that these sets lie in: all their sets join that one."""
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"))
+    sized = blocks.join(sizes.hint("merge"), "block")
+    homes = sized.groupBy("set").agg(F.max(F.struct("size", "block")).alias("home")).select("set", F.col("home.block").alias("into"))
+    held = sized.join(homes.hint("merge"), "set")
+    merged = (held.groupBy("block", "size", "into").agg(F.count("*").alias("n")).where("2 * n >= size")
+              .groupBy("block").agg(F.max("into").alias("into")).where("into != block"))
     # a block that is itself merged takes none in
     merged = merged.join(merged.select(F.col("block").alias("into")).hint("merge"), "into", "left_anti")
     return (blocks.join(merged.hint("merge"), "block", "left")
@@ -246,11 +311,10 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity(), id
     """
     folder = new_folder(docs.sparkSession, "similar")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    sets = saved(_key_sets(docs, similarity), f"{folder}/sets")
+    sets = saved(_key_sets(docs, similarity, shingle_levels(docs, similarity.words)), f"{folder}/sets")
     named = sets.where("set is not null")
-    blocks = saved(_blocks(named), f"{folder}/blocks")
-    for step in range(MERGES):
-        blocks = saved(_merged(blocks), f"{folder}/blocks-{step}")
+    blocks = saved(_likely(saved(_blocks(named), f"{folder}/blocks"), named, similarity), f"{folder}/likely")
+    blocks = saved(_merged(blocks), f"{folder}/merged")
     tiles = saved(_tiles(blocks, named), f"{folder}/tiles")
     links = _tile_links(packed_texts(docs).join(tiles.hint("merge"), "id"), similarity)
     # sets of rows that share an id

@@ -236,15 +236,37 @@ def test_rare_language_is_learned(spark):
     assert language.fit_languages(docs).predict("γράμματα και λέξεις")[0] == "el"
 
 
-@pytest.mark.parametrize("part", [20, 40, 60, 66, 85])
+@pytest.mark.parametrize("part", [20, 40, 60, 66, 80, 85, 100])
 def test_linked_sets_share_a_key(part):
-    rng, similarity, unrelated = np.random.default_rng(5), shingle_join.Similarity(part=part), 0
+    rng, similarity = np.random.default_rng(5), shingle_join.Similarity(part=part)
+    levels = rng.integers(0, 5, shingle_join.BUCKETS).astype(np.uint8)
+    every_shingle = shingle_join.Similarity(part=0)
     for size in range(1, 120):
+        large = np.unique(rng.integers(0, (1 << 64) - 1, size, np.uint64))
+        in_order = shingle_join.rare_keys(large, every_shingle, levels)
+        # the least similar set that links, holding the most frequent shingles only: one key is shared, the last
+        small = np.sort(in_order[size - -(-part * size // 100):])
+        keys = shingle_join.rare_keys(large, similarity, levels)
+        assert np.intersect1d(keys, shingle_join.rare_keys(small, similarity, levels)).tolist() == [keys[-1]]
+
+
+def test_small_points_rule_out_no_link():
+    rng, similarity = np.random.default_rng(6), shingle_join.Similarity(part=80)
+    for size in (1, 5, 90, 1000, 60_000):
         large, other = (np.unique(rng.integers(0, (1 << 64) - 1, size, np.uint64)) for _ in range(2))
-        small = np.sort(rng.permutation(large)[:-(-part * size // 100)])
-        assert len(np.intersect1d(*(shingle_join.group_keys(s, similarity) for s in (large, small))))
-        unrelated += len(np.intersect1d(*(shingle_join.group_keys(s, similarity) for s in (large, other)))) > 0
-    assert part < 80 or unrelated < 25   # keys tell sets apart
+        sets = [large, rng.permutation(large)[:-(-80 * size // 100)], other]
+        found = shingle_join.may_link([len(s) for s in sets], [shingle_join.small_point(s) for s in sets], similarity)
+        assert found[:2].all() and found[2] == (size == 60_000)   # points can't hold the counts of so many
+
+
+def test_rare_shingles_come_first(spark):
+    texts = [f"common words in every text {i} own words {i} of text {i}" for i in range(50)] + [None, ""]
+    docs = spark.createDataFrame([(i, (t or "").encode()) for i, t in enumerate(texts)], "id long, text binary").repartition(7)
+    levels = shingle_join.shingle_levels(docs, 4)
+    shared = set(shingle_join.shingle_set(texts[0].encode(), 4)) & set(shingle_join.shingle_set(texts[1].encode(), 4))
+    for t in texts[:50]:
+        keys = shingle_join.rare_keys(shingle_join.shingle_set(t.encode(), 4), shingle_join.Similarity(4, 60), levels)
+        assert len(shared) == 2 and len(keys) and not shared & set(keys)
 
 
 def test_similar_documents_match_brute_force(spark, empty, monkeypatch):

@@ -77,17 +77,27 @@ def communities(labels: DataFrame) -> DataFrame:
     return labels.join(groups, "label").select("id", "community", "size")
 
 
+def set_values(people: DataFrame, feature_names: DataFrame) -> DataFrame:
+    """(node_id, ego_id, attribute, value_id, pos) of every set flag of ``people`` (node_id, ego_id, flags)."""
+    return (people.select("node_id", "ego_id", F.posexplode(whitespace_tokens(F.col("flags"))).alias("pos", "flag"))
+            .where("flag != '0'").join(broadcast_if_small(feature_names), "pos")
+            .select("node_id", "ego_id", F.col("name").alias("attribute"), "value_id", "pos"))
+
+
+def circle_members(circles: DataFrame, people: DataFrame) -> DataFrame:
+    """(ego_id, circle_pos, circle, node_id): the distinct members of each circle that are ``people``."""
+    return (circles.select("ego_id", "circle_pos", "circle", F.explode(F.array_distinct("members")).alias("node_id"))
+            .join(people.select("node_id"), "node_id", "left_semi"))
+
+
 def circle_traits(circles: DataFrame, node_flags: DataFrame, feature_names: DataFrame) -> DataFrame:
     """For every circle and attribute: the value most of its members have (ties to the smallest), with
     their number and share, and the value's share among all people of the network. A person has every
     value whose flag is set, so none or several of an attribute. Attributes that no member has a value of
     are absent. ``circles`` is as read_circles returns it."""
     people = distinct_nodes(node_flags).select("node_id", "ego_id", "flags")
-    values = (people.select("node_id", "ego_id", F.posexplode(whitespace_tokens(F.col("flags"))).alias("pos", "flag"))
-              .where("flag != '0'").join(broadcast_if_small(feature_names), "pos")
-              .select("node_id", "ego_id", F.col("name").alias("attribute"), "value_id"))
-    members = (circles.select("ego_id", "circle_pos", "circle", F.explode(F.array_distinct("members")).alias("node_id"))
-               .join(people.select("node_id"), "node_id", "left_semi"))
+    values = set_values(people, feature_names).drop("pos")
+    members = circle_members(circles, people)
     line = ["ego_id", "circle_pos"]
     sizes = members.groupBy(*line).agg(F.count(F.lit(1)).alias("members"))
     held = (members.join(values.drop("ego_id"), "node_id").groupBy(*line, "circle", "attribute", "value_id")
@@ -101,3 +111,38 @@ def circle_traits(circles: DataFrame, node_flags: DataFrame, feature_names: Data
             .select(*line, "attribute", "circle", "value_id", "members", "holders",
                     (F.col("holders") / F.col("members")).alias("share"),
                     (F.coalesce("network_holders", F.lit(0)) / F.col("people")).alias("network_share")))
+
+
+def match_circles(circles: DataFrame, people: DataFrame, groups: DataFrame) -> DataFrame:
+    """For every circle with members, the community of ``groups`` (id, community, size) that fits it best:
+    people in both over people in at least one, ties to the smallest id. ``circles`` is as read_circles
+    returns it, ``people`` has node_id."""
+    line = ["ego_id", "circle_pos", "circle"]
+    members = circle_members(circles, people)
+    sizes = members.groupBy(*line).agg(F.count(F.lit(1)).alias("members"))
+    shared = (members.join(groups.withColumnRenamed("id", "node_id"), "node_id")
+              .groupBy(*line, "community", "size").agg(F.count(F.lit(1)).alias("common")).join(sizes, line))
+    fit = F.col("common") / (F.col("members") + F.col("size") - F.col("common"))
+    best = F.max_by(F.struct("community", "size", "common", fit.alias("fit")), F.struct(fit, -F.col("community")))
+    return shared.groupBy(*line, "members").agg(best.alias("best")).select(*line, "members", "best.*")
+
+
+def friend_similarity(pairs: DataFrame, node_flags: DataFrame, feature_names: DataFrame) -> DataFrame:
+    """(attribute, friend_pairs, friend_share, network_share): how often friends, and any two people of one
+    network, have the same value of each attribute. Only pairs that both have a value count; someone's
+    value is the one of their last set flag. Pairs within a network are counted from how many people have
+    each value, not formed."""
+    people = distinct_nodes(node_flags).select("node_id", "ego_id", "flags")
+    values = (set_values(people, feature_names).groupBy("node_id", "ego_id", "attribute")
+              .agg(F.max_by("value_id", "pos").alias("value")))
+    profiles = values.groupBy("node_id").agg(F.map_from_entries(F.collect_list(F.struct("attribute", "value"))).alias("has"))
+    both = (pairs.join(profiles.select(F.col("node_id").alias("a"), F.col("has").alias("has_a")), "a")
+            .join(profiles.select(F.col("node_id").alias("b"), F.col("has").alias("has_b")), "b"))
+    friends = (both.select("has_b", F.explode("has_a").alias("attribute", "value"))
+               .select("attribute", (F.col("value") == F.try_element_at("has_b", F.col("attribute"))).alias("same"))
+               .groupBy("attribute").agg(F.count("same").alias("friend_pairs"), F.avg(F.col("same").cast("int")).alias("friend_share")))
+    held = values.groupBy("ego_id", "attribute", "value").agg(F.count(F.lit(1)).alias("n"))
+    within = (held.groupBy("ego_id", "attribute").agg(F.sum("n").alias("n"), F.sum(F.expr("n * (n - 1)")).alias("same"))
+              .groupBy("attribute").agg((F.sum("same") / F.nullif(F.sum(F.expr("n * (n - 1)")), F.lit(0))).alias("network_share")))
+    return (feature_names.select(F.col("name").alias("attribute")).distinct().join(friends, "attribute", "left")
+            .join(within, "attribute", "left").na.fill(0, ["friend_pairs"]))

@@ -177,6 +177,19 @@ def circle_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.circle_traits(ego.read_circles(t["ego_circles"]), t["ego_node_flags"], t["feature_names"])
 
 
+def match_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed circle, the community found from friendships that fits it best."""
+    people = ego.distinct_nodes(load(spark, data_dir, "ego_node_flags"))
+    return friends.match_circles(read_circles(spark, data_dir), people, find_communities(spark, data_dir))
+
+
+def friend_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes friends have in common more often than any two people of the same network."""
+    t = _tables(spark, data_dir)
+    pairs = _saved_pairs(spark, t, run_dir(spark, "friend_similarity"))
+    return friends.friend_similarity(pairs, t["ego_node_flags"], t["feature_names"])
+
+
 # ---- text files ------------------------------------------------------------------------
 
 

@@ -136,3 +136,16 @@ SELECT b.ego_id, b.circle_pos, b.attribute, b.circle, b.value_id, s.members::BIG
        b.holders / s.members::DOUBLE AS share,
        (SELECT count(*) FROM held h WHERE h.ego_id = b.ego_id AND h.value_id = b.value_id) / p.n::DOUBLE AS network_share
 FROM best b JOIN sizes s USING (ego_id, circle_pos) LEFT JOIN people p ON p.ego_id = b.ego_id"""
+
+FRIEND_SIMILARITY_SQL = f"""
+WITH held AS (
+  SELECT node_id, ego_id, name, arg_max(value_id, pos) AS v
+  FROM {NODES} n JOIN feature_names f ON coalesce(n.tok[f.pos + 1] <> '0', false) GROUP BY node_id, ego_id, name),
+friends AS (
+  SELECT x.name, count(*) AS n, avg((x.v = y.v)::INTEGER) AS share
+  FROM {_PAIRS} p JOIN held x ON x.node_id = p.a JOIN held y ON y.node_id = p.b AND y.name = x.name GROUP BY x.name),
+network AS (
+  SELECT x.name, avg((x.v = y.v)::INTEGER) AS share
+  FROM held x JOIN held y ON y.ego_id = x.ego_id AND y.name = x.name AND x.node_id < y.node_id GROUP BY x.name)
+SELECT d.name AS attribute, coalesce(f.n, 0)::BIGINT AS friend_pairs, f.share AS friend_share, w.share AS network_share
+FROM (SELECT DISTINCT name FROM feature_names) d LEFT JOIN friends f USING (name) LEFT JOIN network w USING (name)"""

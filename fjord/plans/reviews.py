@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjord.operators import cleaning as C
 from fjord.operators.history import monthly_ratings, version_history
+from fjord.operators.reviewers import reviewer_profiles as profiles
 from fjord.session import run_dir
 from fjord.sources.reviews import parse_reviews, review_lines, write_review_lines
 from fjord.sources.tables import load
@@ -140,3 +141,10 @@ def review_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how the study area's reviews were rated."""
     return monthly_ratings(C.in_study_area(read_reviews(spark, data_dir)))
+
+
+def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of reviewers, saved: latest known personal data, activity and mean rating, from the
+    latest version of every review."""
+    out = run_dir(spark, "reviewer_profiles")
+    return _save(profiles(parse_reviews(dedupe_review_records(spark, data_dir))), f"{out}/reviewers")

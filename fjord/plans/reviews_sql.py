@@ -184,3 +184,15 @@ SELECT date_trunc('month', review_date)::DATE AS month, count(valid)::BIGINT AS
 FROM (SELECT review_date, CASE WHEN rating BETWEEN 0 AND 100 THEN rating END AS valid
       FROM ({READ_REVIEWS_SQL}) WHERE {IN_BOX})
 GROUP BY 1"""
+
+REVIEWER_PROFILES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM ({READ_REVIEWS_SQL}) WHERE record_id IN (SELECT record_id FROM ({DEDUPE_REVIEW_RECORDS_SQL})))
+SELECT user_id, count(*)::BIGINT AS reviews, min(review_date) AS first_review, max(review_date) AS last_review,
+       first(user_birthday ORDER BY received_at DESC, record_id DESC) FILTER (WHERE user_birthday IS NOT NULL) AS user_birthday,
+       first(user_nationality ORDER BY received_at DESC, record_id DESC) FILTER (WHERE user_nationality IS NOT NULL) AS user_nationality,
+       first(user_career ORDER BY received_at DESC, record_id DESC) FILTER (WHERE user_career IS NOT NULL) AS user_career,
+       first(user_income ORDER BY received_at DESC, record_id DESC) FILTER (WHERE user_income IS NOT NULL) AS user_income,
+       count(*) FILTER (WHERE rating BETWEEN 0 AND 100)::BIGINT AS valid_ratings,
+       avg(rating) FILTER (WHERE rating BETWEEN 0 AND 100) AS mean_rating
+FROM latest WHERE user_id IS NOT NULL GROUP BY user_id"""

@@ -68,3 +68,20 @@ def test_communities_of_the_tables(spark, data_root, folder):
             linked[r.to_id].add(r.from_id)
     found = graph.find_communities(spark, f"{data_root}/{folder}").collect()
     assert {r.id: (r.community, r["size"]) for r in found} == _communities(people, linked, 10) and len(found) == len(people)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_best_community_of_each_circle(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    people, groups = set(), defaultdict(set)
+    for r in graph.find_communities(spark, data_dir).collect():
+        people.add(r.id)
+        groups[r.community].add(r.id)
+    expected = {}
+    for r in graph.read_circles(spark, data_dir).collect():
+        if members := set(r.members) & people:
+            fits = {c: len(members & g) / len(members | g) for c, g in groups.items()}
+            best = min(fits, key=lambda c: (-fits[c], c))
+            expected[r.ego_id, r.circle_pos] = (r.circle, len(members), best, len(groups[best]), len(members & groups[best]), fits[best])
+    found = graph.match_circles(spark, data_dir).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found} == expected and len(found) == len(expected)

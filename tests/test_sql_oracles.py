@@ -24,6 +24,7 @@ CASES = {
     "review_field_audit": (reviews.review_field_audit, reviews_sql.REVIEW_FIELD_AUDIT_SQL),
     "review_history": (reviews.review_history, reviews_sql.REVIEW_HISTORY_SQL),
     "review_monthly_stats": (reviews.review_monthly_stats, reviews_sql.REVIEW_MONTHLY_STATS_SQL),
+    "reviewer_profiles": (reviews.reviewer_profiles, reviews_sql.REVIEWER_PROFILES_SQL),
     "read_points": (clustering.read_points, clustering_sql.READ_POINTS_SQL),
     "read_labeled_points": (clustering.read_labeled_points, clustering_sql.READ_LABELED_POINTS_SQL),
     "point_line_audit": (clustering.point_line_audit, clustering_sql.POINT_LINE_AUDIT_SQL),
@@ -41,6 +42,7 @@ CASES = {
     "friend_counts": (graph.friend_counts, graph_sql.FRIEND_COUNTS_SQL),
     "circle_sizes": (graph.circle_sizes, graph_sql.CIRCLE_SIZES_SQL),
     "suggest_friends": (graph.suggest_friends, graph_sql.SUGGEST_FRIENDS_SQL),
+    "friend_similarity": (graph.friend_similarity, graph_sql.FRIEND_SIMILARITY_SQL),
     "circle_traits": (graph.circle_traits, graph_sql.CIRCLE_TRAITS_SQL),
     "ego_network_summary": (graph.ego_network_summary, graph_sql.EGO_NETWORK_SUMMARY_SQL),
 }

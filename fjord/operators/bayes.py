@@ -115,3 +115,22 @@ def predict(points: DataFrame, model: DataFrame, spread: str = "std",
                                              names=schema.names)
 
     return points.select(*kept.columns, "features").mapInArrow(run, schema)
+
+
+def log_odds(points: DataFrame, model: DataFrame, keep: tuple[str, ...] = ("point_id", "split", "label")) -> DataFrame:
+    """``keep`` and ``score``, the log score of class 1 minus that of class 0. No rows if the model lacks
+    one of the two."""
+    labels, score = _scorer(model.where("label IN (0, 1)"), "std")
+    if len(labels) < 2:
+        points = points.where("false")
+    zero, one = (0, 1) if list(labels) == [0, 1] else (1, 0)
+    kept = points.select(*keep)
+    schema = T.StructType([*kept.schema.fields, T.StructField("score", T.DoubleType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = score(batch.column(batch.num_columns - 1), slice(0, 2))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found[:, one] - found[:, zero])], names=schema.names)
+
+    return points.select(*keep, "features").mapInArrow(run, schema)

@@ -11,9 +11,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fjord.functions.vectors import dot
 from fjord.operators import bayes as NB
 from fjord.operators import logistic as LR
 from fjord.operators.metrics import align, confusion
+from fjord.operators.thresholds import best_thresholds, measure_thresholds
 from fjord.plans.clustering import read_labeled_points, write_labels
 from fjord.session import ensure_checkpoint_dir, run_dir
 from fjord.sources import models
@@ -173,3 +175,24 @@ def score_with_saved_weights(spark: SparkSession, data_dir: str, fit_dir: str) -
         raise ValueError(f"no saved weights in {fit_dir}")
     theta = LR.load_weights(models.load_step(spark, f"{fit_dir}/weights", "epoch", last), WIDTH)
     return LR.score(_scored(points), theta)
+
+
+# ---- both models -----------------------------------------------------------------------
+
+def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes and logistic regression compared: each one's ranking quality and best decision threshold
+    on the validation split, and how that threshold does on the test split. Both are fitted on the training
+    split. A measure without the rows or labels that it needs is NULL."""
+    out = run_dir(spark, "tune_thresholds")
+    points, theta = _fit_logistic(spark, data_dir, "tune_thresholds", out=out)
+    scored = _scored(points).where("label IN (0, 1)")
+    bayes = NB.log_odds(scored, _bayes_model(spark, points, out))
+    logistic = scored.select("point_id", "split", "label", dot(F.col("features"), theta).alias("score"))
+    (bayes.withColumn("model", F.lit("bayes")).unionByName(logistic.withColumn("model", F.lit("logistic")))
+     .write.parquet(f"{out}/scores"))
+    scores = spark.read.parquet(f"{out}/scores")
+    best_thresholds(_validation(scores), f"{out}/ranked").write.parquet(f"{out}/thresholds")
+    thresholds = spark.read.parquet(f"{out}/thresholds")
+    names = spark.createDataFrame([("bayes",), ("logistic",)], "model string")
+    measured = measure_thresholds(scores.where("split = 'test'"), thresholds)
+    return names.join(thresholds, "model", "left").join(measured, "model", "left")

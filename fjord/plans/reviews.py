@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fjord.operators import cleaning as C
 from fjord.operators.history import monthly_ratings, version_history
+from fjord.operators.neighbours import estimate_missing_ratings as estimates
 from fjord.operators.reviewers import reviewer_profiles as profiles
 from fjord.session import run_dir
 from fjord.sources.reviews import parse_reviews, review_lines, write_review_lines
@@ -148,3 +149,10 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     latest version of every review."""
     out = run_dir(spark, "reviewer_profiles")
     return _save(profiles(parse_reviews(dedupe_review_records(spark, data_dir))), f"{out}/reviewers")
+
+
+def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each review of the study area without a valid rating, the mean rating of the 10 nearest reviews
+    that have one, rather than one mean for the whole area."""
+    latest = parse_reviews(dedupe_review_records(spark, data_dir))
+    return estimates(C.in_study_area(latest), run_dir(spark, "estimate_missing_ratings"))

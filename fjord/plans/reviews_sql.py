@@ -196,3 +196,16 @@ SELECT user_id, count(*)::BIGINT AS reviews, min(review_date) AS first_review, m
        count(*) FILTER (WHERE rating BETWEEN 0 AND 100)::BIGINT AS valid_ratings,
        avg(rating) FILTER (WHERE rating BETWEEN 0 AND 100) AS mean_rating
 FROM latest WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+ESTIMATE_MISSING_RATINGS_SQL = f"""
+WITH kept AS (
+  SELECT record_id, review_id, radians(longitude) AS lon, radians(latitude) AS lat, rating, coalesce(rating BETWEEN 0 AND 100, false) AS valid
+  FROM ({READ_REVIEWS_SQL}) WHERE {IN_BOX} AND record_id IN (SELECT record_id FROM ({DEDUPE_REVIEW_RECORDS_SQL}))),
+pairs AS (
+  SELECT q.record_id, n.record_id AS other, n.rating,
+         2 * 6371 * asin(sqrt(least(1, pow(sin((n.lat - q.lat) / 2), 2) + cos(q.lat) * cos(n.lat) * pow(sin((n.lon - q.lon) / 2), 2)))) AS km
+  FROM kept q, kept n WHERE NOT q.valid AND n.valid),
+nearest AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY km, other) <= 10)
+SELECT q.record_id, any_value(q.review_id) AS review_id, count(n.km)::INTEGER AS neighbours, avg(n.rating) AS estimate, max(n.km) AS farthest_km
+FROM kept q LEFT JOIN nearest n USING (record_id) WHERE NOT q.valid GROUP BY q.record_id"""

@@ -25,6 +25,7 @@ CASES = {
     "review_history": (reviews.review_history, reviews_sql.REVIEW_HISTORY_SQL),
     "review_monthly_stats": (reviews.review_monthly_stats, reviews_sql.REVIEW_MONTHLY_STATS_SQL),
     "reviewer_profiles": (reviews.reviewer_profiles, reviews_sql.REVIEWER_PROFILES_SQL),
+    "estimate_missing_ratings": (reviews.estimate_missing_ratings, reviews_sql.ESTIMATE_MISSING_RATINGS_SQL),
     "read_points": (clustering.read_points, clustering_sql.READ_POINTS_SQL),
     "read_labeled_points": (clustering.read_labeled_points, clustering_sql.READ_LABELED_POINTS_SQL),
     "point_line_audit": (clustering.point_line_audit, clustering_sql.POINT_LINE_AUDIT_SQL),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -177,15 +177,23 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Null and empty texts have no words. Repeated items count once. Columns of these names
     are replaced.
     """
+    return _scanned(docs, benchmark, window, id_col, text_col, lambda batches: batches)
+
+
+def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, id_col: str, text_col: str,
+             finish: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]) -> DataFrame:
+    """What :func:`find_benchmark_text` finds, passed through ``finish`` in the same Python worker:
+    a second worker for each running task would hold as much memory again."""
     kept = [c for c in docs.columns if c not in {f.name for f in _FOUND}]
     found = docs.select(*kept).withColumns({"n_words": F.lit(0).cast("long"),
                                             "shared": F.array().cast(_FOUND[1].dataType),
                                             "items": F.array().cast("array<string>")})
     schema = T.StructType([*docs.select(*kept).schema.fields, *_FOUND])
     at = kept.index(text_col)
-    for passes, automaton in enumerate(_automata(benchmark, window, id_col, text_col)):
-        if passes:
-            found = saved(found, new_folder(docs.sparkSession, "shared_text"))
+    scan = None
+    for automaton in _automata(benchmark, window, id_col, text_col):
+        if scan:
+            found = saved(found.mapInArrow(scan, schema), new_folder(docs.sparkSession, "shared_text"))
         known = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def scan(batches: Iterable[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
@@ -203,8 +211,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:len(kept)], *map(pa.array, columns, _ARROW)], names=schema.names)
 
-        found = found.mapInArrow(scan, schema)
-    return found
+    return found.mapInArrow(lambda batches: finish(scan(batches)), schema)
 
 
 def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -222,12 +229,10 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     """``docs`` without text shared with ``benchmark``: a document is dropped if more than
     ``MAX_COVERAGE`` of its words are shared, else the shared stretches are cut out. Other
     documents, null texts included, stay as they are."""
-    found = find_benchmark_text(docs, benchmark, window, id_col, text_col)
-    names = found.columns
-    at, n_words, shared = map(names.index, (text_col, "n_words", "shared"))
-
     def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
+            names = rows.schema.names
+            at, n_words, shared = map(names.index, (text_col, "n_words", "shared"))
             texts, kept = rows.column(at).to_pylist(), []
             for i, stretches in enumerate(rows.column(shared).to_pylist()):
                 hit = sum(s["end"] - s["first"] for s in stretches)
@@ -237,4 +242,4 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
             columns = [pa.array(texts, pa.string()) if i == at else c for i, c in enumerate(rows.columns)]
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(kept, pa.bool_()))
 
-    return found.mapInArrow(clean, found.schema).select(*docs.columns)
+    return _scanned(docs, benchmark, window, id_col, text_col, clean).select(*docs.columns)

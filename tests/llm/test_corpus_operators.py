@@ -148,6 +148,13 @@ def test_benchmark_text_is_removed(spark, docs, empty, monkeypatch):
     assert decontamination.find_benchmark_text(docs, empty.withColumnRenamed("doc_id", "item_id")).count() == 13
 
 
+def test_benchmark_text_is_removed_by_one_worker_a_task(spark, capsys):
+    rows = spark.createDataFrame([(1, "a few plain words")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "other words")], "item_id long, text string")
+    decontamination.remove_benchmark_text(rows, items).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_main_text():
     page = """<html><head><title>t</title><style>p{}</style></head><body class="has-sidebar"><header>Site</header>
       <nav><ul><li><a href=x>Home</a></ul></nav><div class="cookie-notice"><p>We use cookies on this site.</p></div>

@@ -10,21 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fjord.functions.numbers import strip_ws
+from fjord.functions.numbers import WHITE_SPACE
 
-_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_SLASH = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
-_NAMED = r"^[A-Za-z]+ +[0-9]{1,2},[0-9]{4}$"
+_NUMERIC = r"^\s*[0-9]{4}\s*([-/])\s*[0-9]{1,2}\s*\1\s*[0-9]{1,2}\s*\z"
+_NAMED = r"^\s*[A-Za-z]+ +[0-9]{1,2}\s*,\s*[0-9]{4}\s*\z"
 
 
 def parse_review_date(text: Column) -> Column:
     """Parse one raw date field into a DATE, or NULL when it is not a real date.
 
-    A cheap shape test picks the form; Spark's date parser (case-insensitive month
-    names, strict calendar) then does the rest."""
-    squeezed = F.regexp_replace(strip_ws(text), r"\s*([-/,])\s*", "$1")
+    A shape test picks the form. Numeric dates then take Spark's cast, which is several
+    times faster than its pattern parser; that one reads month names in any case."""
     return (
-        F.when(squeezed.rlike(_ISO), F.try_to_date(squeezed, "y-M-d"))
-        .when(squeezed.rlike(_SLASH), F.try_to_date(squeezed, "y/M/d"))
-        .when(squeezed.rlike(_NAMED), F.try_to_date(F.regexp_replace(squeezed, " +", " "), "MMMM d,y"))
+        F.when(text.rlike(_NUMERIC), F.translate(text, "/" + WHITE_SPACE, "-").try_cast("date"))
+        .when(text.rlike(_NAMED), F.try_to_date(F.translate(text, WHITE_SPACE, ""), "MMMMd,y"))
     )

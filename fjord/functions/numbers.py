@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal numeral: optional sign, digits with optional fraction (or a bare
-# fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal numeral, to be used in patterns: optional sign, digits with optional
+# fraction (or a bare fraction), optional exponent.
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# The characters that \s stands for in patterns.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def strip_ws(text: Column) -> Column:
@@ -22,7 +25,7 @@ def strip_ws(text: Column) -> Column:
 
 
 # The same numeral with white space allowed around it.
-PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+PADDED_DECIMAL_PATTERN = rf"^\s*{DECIMAL}\s*$"
 
 
 def parse_decimal(text: Column) -> Column:
@@ -31,9 +34,3 @@ def parse_decimal(text: Column) -> Column:
     One regular-expression test guards the cast (which ignores the padding itself)."""
     value = text.try_cast("double")
     return F.when(text.rlike(PADDED_DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)
-
-
-def parse_unpadded_decimal(text: Column) -> Column:
-    """As :func:`parse_decimal`, but the text may not carry white space."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value)

@@ -5,30 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fjord.functions.numbers import parse_unpadded_decimal, strip_ws
-
-# Unit suffixes: the two Celsius spellings, then the two Fahrenheit spellings.
-CELSIUS_SUFFIXES = ["℃", "°C"]
-FAHRENHEIT_SUFFIXES = ["℉", "°F"]
+from fjord.functions.numbers import DECIMAL, WHITE_SPACE
 
+_CELSIUS = rf"^\s*{DECIMAL}(\r?\n|\r)?(℃|°C)\s*\z"
+_FAHRENHEIT = rf"^\s*{DECIMAL}(\r?\n|\r)?(℉|°F)\s*\z"
 
 
 def parse_celsius(text: Column) -> Column:
     """A number followed by ℃/°C is kept; one followed by ℉/°F becomes
     (f - 32) / 1.8 rounded to one decimal; anything else is NULL. White space around
-    the whole text is ignored; the number itself must touch its unit."""
-    trimmed = strip_ws(text)
-    suffix_len = F.lit(0)
-    celsius = F.lit(False)
-    fahrenheit = F.lit(False)
-    for suffix in CELSIUS_SUFFIXES:
-        celsius = celsius | trimmed.endswith(suffix)
-    for suffix in FAHRENHEIT_SUFFIXES:
-        fahrenheit = fahrenheit | trimmed.endswith(suffix)
-    for suffix in CELSIUS_SUFFIXES + FAHRENHEIT_SUFFIXES:
-        suffix_len = F.when(trimmed.endswith(suffix), F.lit(len(suffix))).otherwise(suffix_len)
-    number = parse_unpadded_decimal(F.left(trimmed, F.length(trimmed) - suffix_len))
+    the whole text is ignored; only a line break may part the number from its unit."""
+    value = F.rtrim(text, F.lit("℃℉°CF" + WHITE_SPACE)).try_cast("double")
+    number = F.when(F.abs(value) != F.lit(float("inf")), value)
     return (
-        F.when(celsius, number)
-        .when(fahrenheit, F.round((number - F.lit(32.0)) / F.lit(1.8), 1))
+        F.when(text.rlike(_CELSIUS), number)
+        .when(text.rlike(_FAHRENHEIT), F.round((number - F.lit(32.0)) / F.lit(1.8), 1))
     )

@@ -41,7 +41,10 @@ def parse_field(name: str, raw: Column) -> Column:
 def parse_reviews(raw: DataFrame) -> DataFrame:
     """Typed review rows: numbers, dates and temperatures parsed (unparseable text is
     NULL), nationality and career lower-cased. Columns other than the 12 review
-    fields (record_id, received_at, ...) are kept in front."""
+    fields (record_id, received_at, ...) are kept in front.
+
+    Spark turns all fields into one Java method, which the JVM only compiles up to 8000
+    bytes; beyond that it interprets it, several times slower. Keep the expressions short."""
     extra = [c for c in raw.columns if c not in REVIEW_FIELDS]
     return raw.select(*extra, *[parse_field(n, F.col(n)).alias(n) for n in REVIEW_FIELDS])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from fjord.functions.formatting import fixed_decimals
 from fjord.functions.numbers import parse_decimal
 from fjord.functions.sampling import unit_hash
 from fjord.functions.units import parse_celsius
+from fjord.sources.reviews import parse_reviews
+from fjord.sources.tables import SCHEMAS
 
 
 def _eval(spark, values, fn, dtype="string"):
@@ -33,11 +36,33 @@ def test_dates(spark):
         None, None, None, None, None, None, None, None]
 
 
+def test_dates_with_spaces_and_mixed_separators(spark):
+    values = ["2020 - 1 -\t2", "2020 / 1/2", "2020-1/2", "MAY  3 , 2020", "May\t3,2020", "May3,2020", "20 20-1-2",
+              "2020-02-29 10:00", "2020-2-29\n", "2021/2/29", "February 29,2021", "1582-10-10", "2020-001-02"]
+    d = datetime.date
+    assert _eval(spark, values, parse_review_date) == [
+        d(2020, 1, 2), d(2020, 1, 2), None, d(2020, 5, 3), None, None, None,
+        None, d(2020, 2, 29), None, None, d(1582, 10, 10), None]
+
+
 def test_temperatures(spark):
     values = ["20.5℃", "50.9℉", "-4.0℉", "warm", "1.0°C", " 33.8°F ", "5 ℃", "℃", None, "?"]
     assert _eval(spark, values, parse_celsius) == [20.5, 10.5, -20.0, None, 1.0, 1.0, None, None, None, None]
 
 
+def test_temperatures_with_odd_units(spark):
+    values = ["1℃℃", "1°CF", "1C", "1°", "1e400℃", "1e1°C", "5\n°C", ".5℃\t", "9,5℃", "1f℃", "5° C", "1°c"]
+    assert _eval(spark, values, parse_celsius) == [None, None, None, None, None, 10.0, 5.0, 0.5, None, None, None, None]
+
+
+def test_parsing_of_reviews_is_small_enough_to_be_compiled(spark, tmp_path, capsys):
+    spark.createDataFrame([], SCHEMAS["review_records"]).write.parquet(f"{tmp_path}/records")
+    records = spark.read.schema(SCHEMAS["review_records"]).parquet(f"{tmp_path}/records")
+    parse_reviews(records).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_fixed_decimals_round_exact_value(spark):
     cases = [(1.005, 2, "1.00"), (0.125, 2, "0.13"), (2.5, 0, "3"), (-2.5, 0, "-3"),
              (9.7011388, 6, "9.701139"), (-0.0, 1, "-0.0"), (0.0, 6, "0.000000"),

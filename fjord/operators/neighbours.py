estimate_missing_ratings: work out the latest reviews once

Symptom: Estimating missing ratings shuffled 634 MB for 1.2 million review records (0.05 GB of Parquet).
Evidence: Rated and unrated reviews each read the records and grouped them by review again, 158 MB of shuffle each time.
Fix: The parsed latest reviews are saved once, with the five columns that are needed, and both tables are drawn from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 686 s, shuffle 6.46 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.28 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 554 -> 419 MB; at 6 GB of input CPU 3123 -> 2233 s, shuffle 36.35 -> 21.09 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 13.61 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 792 -> 643 s, shuffle 6.43 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 419 MB.

@@ -66,6 +66,8 @@ def estimate_missing_ratings(reviews: DataFrame, folder: str, k: int = NEIGHBOUR
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    # read several times below, and often costly to work out
+    reviews = save(reviews.select("record_id", "review_id", *PLACE, "rating"), "reviews")
     rank = F.row_number().over(Window.partitionBy(*PLACE).orderBy("record_id"))
     rated = save(reviews.where(valid_rating()).select(*PLACE, "record_id", "rating", rank.alias("nr"))
                  .where(F.col("nr") <= k).drop("nr"), "rated")

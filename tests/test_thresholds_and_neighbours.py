@@ -89,3 +89,25 @@ def test_few_or_no_rated_reviews(spark):
     found = estimate_missing_ratings(_map(spark, rows[:1]), run_dir(spark, "test")).collect()
     assert [tuple(r) for r in found] == [(1, "a", 0, None, None)]
     assert estimate_missing_ratings(_map(spark, rows[1:]), run_dir(spark, "test")).count() == 0
+
+
+def test_reviews_are_worked_out_once(spark):
+    """Counts the rows that pass through the input's plan, however many results are drawn from them."""
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    rows = _map(spark, [(i, f"r{i}", 9 + i / 100, 57.0, None if i % 5 == 0 else float(i)) for i in range(100)])
+    assert estimate_missing_ratings(rows.mapInArrow(counted, rows.schema), run_dir(spark, "test")).count() == 20
+    assert passed.value == 100
+
+
+def test_repeated_and_unnamed_reviews(spark):
+    rows = [(1, None, 9.0, 57.0, None), (1, None, 9.0, 57.0, None), (2, "b", 9.0, 57.0, 30.0), (2, "b", 9.0, 57.0, 30.0),
+            (3, None, 9.0, 57.0, 90.0), (4, "d", 9.0, 57.0, float("nan"))]
+    found = estimate_missing_ratings(_map(spark, rows), run_dir(spark, "test")).collect()
+    assert sorted(tuple(r) for r in found if r.record_id == 1) == [(1, None, 3, 50.0, 0.0)] * 2
+    assert [tuple(r) for r in found if r.record_id == 4] == [(4, "d", 3, 50.0, 0.0)] and len(found) == 3

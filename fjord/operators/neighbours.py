estimate_missing_ratings: search only the grids that can settle a place

Symptom: After the reviews were saved once, the query still shuffled 476 MB for 1.2 million review records (0.05 GB of Parquet).
Evidence: Two searches on fine grids sent all rated reviews and nine rows a place, but settled 3,582 of 114,344 places. The third compared about three times as many reviews as it needed.
Fix: The height of the cells follows from how densely the reviews lie. A place skips a grid if no cell around it on the next grid is crowded, which a count of reviews per cell tells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 686 s, shuffle 6.46 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 2.28 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 554 -> 419 MB; at 6 GB of input CPU 3123 -> 2233 s, shuffle 36.35 -> 21.09 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 13.61 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 792 -> 643 s, shuffle 6.43 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 2.27 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 419 MB.

@@ -4,7 +4,8 @@ A place (longitude and latitude) is searched once, however many reviews lie ther
 as many reviews as an answer holds. Each step lays a grid over the study area and looks into a place's
 own cell and the eight around it. The answer is final if enough reviews lie closer than anything outside
 these cells can. Other places go on to a grid whose cells are four times as wide. Towns are so settled
-on fine grids, and only lonely places look far.
+on fine grids, and only lonely places look far. Places without a crowd around them on the next grid skip
+the finer one: it would seldom settle them, and the next one has few reviews to compare there.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fjord.operators.cleaning import LAT_MIN, LON_MIN, valid_rating
+from fjord.operators.cleaning import LAT_MAX, LAT_MIN, LON_MAX, LON_MIN, valid_rating
 
 EARTH_KM = 6371.0
 NEIGHBOURS = 10
+# A cell is crowded if it holds this many rated reviews for each neighbour asked for. The finer grid has about a sixth
+# of a cell's reviews within reach.
+CROWDED = 5
 # Height of the coarsest cells in degrees of latitude. They are twice as wide in degrees of longitude, which is
 # about as far on the ground here; one cell holds the whole study area.
 WIDEST = 2.0
@@ -36,11 +40,22 @@ def _cell(side: float) -> list[Column]:
     return [F.floor((F.col("longitude") - LON_MIN) / (2 * side)).alias("x"), F.floor((F.col("latitude") - LAT_MIN) / side).alias("y")]
 
 
+def _with_cells_around(cells: DataFrame) -> DataFrame:
+    """Each row of ``cells`` nine times: with its own cell and the eight around it."""
+    rest = [c for c in cells.columns if c not in ("x", "y")]
+    near = F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1)).alias("x")
+    return cells.select(*rest, near, "y").select(*rest, "x", F.explode(F.sequence(F.col("y") - 1, F.col("y") + 1)).alias("y"))
+
+
+def near_crowds(places: DataFrame, rated: DataFrame, side: float, k: int) -> DataFrame:
+    """The places with a crowded cell among the nine that a search on the grid of cells ``side`` high looks into."""
+    crowded = rated.groupBy(*_cell(side)).count().where(F.col("count") >= CROWDED * k).select("x", "y")
+    return places.select(*PLACE, *_cell(side)).join(_with_cells_around(crowded), ["x", "y"], "left_semi").select(*PLACE)
+
+
 def nearest_in_cells(places: DataFrame, rated: DataFrame, side: float, k: int) -> DataFrame:
     """Per place with a final answer on the grid of cells ``side`` high: neighbours, estimate and farthest_km."""
-    near = F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1)).alias("x")
-    around = places.select(*PLACE, *_cell(side)).select(*PLACE, near, "y").select(
-        *PLACE, "x", F.explode(F.sequence(F.col("y") - 1, F.col("y") + 1)).alias("y"))
+    around = _with_cells_around(places.select(*PLACE, *_cell(side)))
     offered = rated.select(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"), "record_id", "rating", *_cell(side))
     found = around.join(offered, ["x", "y"]).select(
         *PLACE, "record_id", "rating", distance_km(F.col("longitude"), F.col("latitude"), F.col("lon"), F.col("lat")).alias("km"))
@@ -73,13 +88,18 @@ def estimate_missing_ratings(reviews: DataFrame, folder: str, k: int = NEIGHBOUR
                  .where(F.col("nr") <= k).drop("nr"), "rated")
     unrated = save(reviews.where(~F.coalesce(valid_rating(), F.lit(False))).select("record_id", "review_id", *PLACE), "unrated")
     left = save(unrated.select(*PLACE).distinct(), "places")
-    # spread evenly, 16 x as many reviews fill cells of a quarter of the height; towns are denser
-    step = math.ceil(math.log(max(1, rated.count()), 16)) + 1
-    answers = []
-    while step >= 0 and not left.isEmpty():
-        answers.append(save(nearest_in_cells(left, rated, WIDEST / 4 ** step, k), f"answers-{step}"))
-        left = save(left.join(answers[-1], PLACE, "left_anti"), f"places-{step}")
-        step -= 1
+    # Spread evenly, k reviews would lie in each cell of this height. Towns are denser, so finer grids come first.
+    even = math.sqrt((LON_MAX - LON_MIN) * (LAT_MAX - LAT_MIN) / 2 * k / max(1, rated.count()))
+    side, answers = min(WIDEST, even / 16), []
+    while not left.isEmpty():
+        wider = min(WIDEST, 4 * side)
+        tried = save(near_crowds(left, rated, wider, k), f"tried-{side}") if side < WIDEST else left
+        if not tried.isEmpty():
+            answers.append(save(nearest_in_cells(tried, rated, side, k), f"answers-{side}"))
+            left = save(left.join(answers[-1], PLACE, "left_anti"), f"places-{side}")
+        if side == WIDEST:
+            break
+        side = wider
     if not answers:
         return unrated.selectExpr("record_id", "review_id", "0 AS neighbours", "double(NULL) AS estimate", "double(NULL) AS farthest_km")
     found = answers[0]

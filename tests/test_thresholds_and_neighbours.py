@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from fjord.operators import neighbours
 from fjord.operators.neighbours import estimate_missing_ratings
 from fjord.operators.thresholds import best_thresholds, measure_thresholds
 from fjord.plans import classification
@@ -111,3 +112,32 @@ def test_repeated_and_unnamed_reviews(spark):
     found = estimate_missing_ratings(_map(spark, rows), run_dir(spark, "test")).collect()
     assert sorted(tuple(r) for r in found if r.record_id == 1) == [(1, None, 3, 50.0, 0.0)] * 2
     assert [tuple(r) for r in found if r.record_id == 4] == [(4, "d", 3, 50.0, 0.0)] and len(found) == 3
+
+
+def test_fine_grids_are_searched_only_near_towns(spark, monkeypatch):
+    """Reviews spread evenly need one search for all places; a town's finer searches take only the places near it."""
+    searched, search = [], neighbours.nearest_in_cells
+
+    def noted(places, rated, side, k):
+        searched.append(places.count())
+        return search(places, rated, side, k)
+
+    monkeypatch.setattr(neighbours, "nearest_in_cells", noted)
+    even = [(i, f"r{i}", 8.2 + i % 50 * 0.058, 56.6 + i // 50 * 0.028, None if i % 7 == 0 else 50.0) for i in range(2000)]
+    assert estimate_missing_ratings(_map(spark, even), run_dir(spark, "test")).where("neighbours = 10").count() == 286
+    assert searched[0] == 286
+    searched.clear()
+    town = [(i, f"r{i}", 10 + i % 40 * 1e-5, 57 + i // 40 * 1e-5, None if i % 7 == 0 else 50.0) for i in range(2000, 4000)]
+    assert estimate_missing_ratings(_map(spark, even + town), run_dir(spark, "test")).where("neighbours = 10").count() == 572
+    assert 286 <= searched[0] < 300
+
+
+def test_places_beside_a_crowded_cell_are_near_it(spark):
+    """The crowd lies east of a line between cells, the places beside the line, in the next cell but one, and in the crowd."""
+    side = 0.01
+    line = neighbours.LON_MIN + 40 * side
+    crowd = _map(spark, [(i, f"r{i}", line + 1e-4 + i * 1e-6, 57.0, 50.0) for i in range(neighbours.CROWDED * 2)])
+    places = spark.createDataFrame([(line - 1e-4, 57.0), (line - 3 * side, 57.0), (line + 1e-3, 57.0)], neighbours.PLACE)
+    found = {r.longitude for r in neighbours.near_crowds(places, crowd, side, 2).collect()}
+    assert found == {line - 1e-4, line + 1e-3}
+    assert neighbours.near_crowds(places, crowd.limit(neighbours.CROWDED * 2 - 1), side, 2).isEmpty()
